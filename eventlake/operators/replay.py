@@ -1,0 +1,166 @@
+"""Sequential schema evolution replayed over message *signatures*.
+
+In staging mode each hourly batch is tested against the schemas as they
+stood at its start, and the schemas widen after every batch.  That is a
+sequential process per table, but its input is small once messages are
+reduced to signatures: the sorted list of ``(parent, field_name, class)``
+of their present values.  Messages with the same signature in the same
+hour behave identically, so Spark first aggregates messages into
+``(table, hour, signature) -> count, earliest (publish_ts, message_id)``
+(map-side, whatever the skew), and a small per-table state machine then
+walks the hours in order.  Its output (a status per signature and hour, and
+the widened field rows with the hour they were added) joins back to the
+messages.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pandas as pd
+
+SAFE = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+SIGNATURE_OUTCOME_SCHEMA = (
+    "event_type string, batch_start timestamp, sig_id bigint, status string, detail string"
+)
+ADDED_FIELD_SCHEMA = (
+    "event_type string, batch_start timestamp, parent string, field_name string, field_type string, version int"
+)
+
+
+def _fits(cls: str, stored: str) -> bool:
+    return cls == stored or (stored == "STRING" and cls != "RECORD")
+
+
+def _scalar_rule(classes: set[str]) -> str:
+    return next(iter(classes)) if len(classes) == 1 else "STRING"
+
+
+def resolve(classes: set[str], first_cls: str) -> str:
+    """The inference type rule (see :mod:`eventlake.operators.infer`)."""
+    if "RECORD" in classes:
+        scalars = classes - {"RECORD"}
+        if not scalars or first_cls == "RECORD":
+            return "RECORD"
+        return _scalar_rule(scalars)
+    return _scalar_rule(classes)
+
+
+def infer(sigs: list[tuple[tuple, list[tuple]]]) -> dict[tuple, str]:
+    """Infer field types from ``(earliest, cells)`` signatures; subfields only under RECORD fields."""
+    seen: dict[tuple, tuple[set, tuple, str]] = {}
+    for first, cells in sigs:
+        for parent, name, cls in cells:
+            key = (parent, name)
+            classes, best, best_cls = seen.get(key, (set(), None, None))
+            classes = classes | {cls}
+            if best is None or first < best:
+                best, best_cls = first, cls
+            seen[key] = (classes, best, best_cls)
+    types = {key: resolve(classes, first_cls) for key, (classes, _, first_cls) in seen.items()}
+    return {k: t for k, t in types.items() if k[0] is None or types.get((None, k[0])) == "RECORD"}
+
+
+def check(cells: list[tuple], schema: dict[tuple, str]) -> tuple[str, str | None]:
+    """Status and detail of a signature against a schema (the conformance rules)."""
+    by_parent: dict[str | None, list[str]] = {}
+    for parent, name, _ in cells:
+        by_parent.setdefault(parent, []).append(name)
+    stored_by_parent: dict[str | None, list[str]] = {}
+    for parent, name in schema:
+        stored_by_parent.setdefault(parent, []).append(name)
+    classes = {(p, n): c for p, n, c in cells}
+    bad, mismatch, unknown = [], [], []
+    for parent, name, cls in cells:
+        path = name if parent is None else f"{parent}.{name}"
+        lowered = name.lower()
+        siblings = by_parent[parent]
+        stored = stored_by_parent.get(parent, [])
+        if (
+            not SAFE.fullmatch(name)
+            or any(o != name and o.lower() == lowered for o in siblings)
+            or any(s != name and s.lower() == lowered for s in stored)
+        ):
+            bad.append(path)
+        if parent is None:
+            stored_type = schema.get((None, name))
+            if stored_type is None:
+                unknown.append(path)
+            elif not _fits(cls, stored_type):
+                mismatch.append(path)
+        elif schema.get((None, parent)) == "RECORD" and classes.get((None, parent)) == "RECORD":
+            stored_type = schema.get((parent, name))
+            if stored_type is None:
+                unknown.append(path)
+            elif not _fits(cls, stored_type):
+                mismatch.append(path)
+    if bad:
+        return "INVALID_NAME", min(bad)
+    if mismatch:
+        return "TYPE_MISMATCH", min(mismatch)
+    if unknown:
+        return "UNKNOWN_FIELD", min(unknown)
+    return "FITS", None
+
+
+def has_bad_name(cells: list[tuple]) -> bool:
+    by_parent: dict[str | None, list[str]] = {}
+    for parent, name, _ in cells:
+        by_parent.setdefault(parent, []).append(name)
+    for parent, name, _ in cells:
+        if not SAFE.fullmatch(name) or any(o != name and o.lower() == name.lower() for o in by_parent[parent]):
+            return True
+    return False
+
+
+def additions(staged_types: dict[tuple, str], schema: dict[tuple, str]) -> dict[tuple, str]:
+    """Fields the staged rows add: new top-level fields and records, and new subfields of records."""
+    out = {}
+    for (parent, name), typ in staged_types.items():
+        if (parent, name) in schema:
+            continue
+        if parent is None:
+            out[(parent, name)] = typ
+        elif schema.get((None, parent)) == "RECORD" or (
+            (None, parent) not in schema and staged_types.get((None, parent)) == "RECORD"
+        ):
+            out[(parent, name)] = typ
+    return out
+
+
+def replay_table(group: pd.DataFrame, stored: dict[tuple, str] | None, max_version: int) -> tuple[list, list]:
+    """Walk one table's hours in order; return (signature outcomes, added field rows)."""
+    schema = dict(stored) if stored else None
+    version = max_version
+    outcomes, added = [], []
+    event_type = group["event_type"].iloc[0]
+    for hour, rows in group.sort_values("batch_start").groupby("batch_start", sort=True):
+        sigs = [
+            (int(r.sig_id), (r.first_ts, r.first_id), [(c["parent"], c["field_name"], c["cls"]) for c in r.sig])
+            for r in rows.itertuples()
+        ]
+        if schema is None:
+            created = infer([(first, cells) for _, first, cells in sigs if not has_bad_name(cells)])
+            if not created:
+                # Nothing storable yet: every row of this hour has a bad name.
+                outcomes += [(event_type, hour, sid, *check(cells, {})) for sid, _, cells in sigs]
+                continue
+            schema = dict(created)
+            version = 1
+            for (p, n), t in sorted(created.items(), key=lambda kv: (kv[0][0] or "", kv[0][1])):
+                added.append((event_type, hour, p, n, t, 1))
+        staged = []
+        for sid, first, cells in sigs:
+            status, detail = check(cells, schema)
+            outcomes.append((event_type, hour, sid, status, detail))
+            if status == "UNKNOWN_FIELD":
+                staged.append((first, cells))
+        if staged:
+            new = additions(infer(staged), schema)
+            if new:
+                version += 1
+                for (p, n), t in sorted(new.items(), key=lambda kv: (kv[0][0] or "", kv[0][1])):
+                    schema[(p, n)] = t
+                    added.append((event_type, hour, p, n, t, version))
+    return outcomes, added

@@ -1,0 +1,3 @@
+"""Placeholder; replaced by per-module SQL constants."""
+
+ORACLE_SQL: dict[str, str] = {}
