@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.classify import fits
 from eventlake.functions.names import is_safe_name
-from eventlake.operators.messages import FITS, INVALID_NAME, TYPE_MISMATCH, UNKNOWN_FIELD, flat_present, present
+from eventlake.operators.messages import FITS, INVALID_NAME, TYPE_MISMATCH, UNKNOWN_FIELD, fence, flat_present, present
 from eventlake.operators.schema_lookup import attach_lookup
 
 
@@ -33,89 +33,100 @@ def _path(parent: Column, name: Column) -> Column:
     return F.concat(parent, F.lit("."), name)
 
 
-def _case_clash(siblings: Column, name: Column) -> Column:
-    return F.exists(siblings, lambda o: (F.lower(o["name"]) == F.lower(name)) & (o["name"] != name))
+def annotate(cells: Column, top: Column, sub: Column) -> Column:
+    """Present cells with lower-cased name and stored type; record values carry their subfields likewise.
 
+    Computed once per message so the checks below only read struct fields
+    (Spark shares no common subexpressions inside lambda functions).
+    """
 
-def _stored_clash(groups: Column, name: Column) -> Column:
-    same = F.try_element_at(groups, F.lower(name))
-    return F.coalesce(F.exists(same, lambda s: s != name), F.lit(False))
+    def sub_cells(c: Column) -> Column:
+        stored = F.try_element_at(sub, c["name"])
+        return F.transform(
+            present(c["subs"]),
+            lambda s: F.struct(
+                s["name"].alias("name"),
+                F.lower(s["name"]).alias("lname"),
+                s["cls"].alias("cls"),
+                F.try_element_at(stored, s["name"]).alias("st"),
+            ),
+        )
 
+    return F.transform(
+        present(cells),
+        lambda c: F.struct(
+            c["name"].alias("name"),
+            F.lower(c["name"]).alias("lname"),
+            c["cls"].alias("cls"),
+            F.try_element_at(top, c["name"]).alias("st"),
+            F.when(c["cls"] == "RECORD", sub_cells(c)).alias("subs"),
+        ),
+    )
 
-def _records(cells: Column) -> Column:
-    return F.filter(present(cells), lambda c: c["cls"] == "RECORD")
 
+def _clashes(siblings: Column, c: Column) -> Column:
+    return F.exists(siblings, lambda o: (o["lname"] == c["lname"]) & (o["name"] != c["name"]))
 
-def _stored_records(cells: Column, top: Column) -> Column:
-    return F.filter(
-        present(cells), lambda c: (c["cls"] == "RECORD") & (F.try_element_at(top, c["name"]) == F.lit("RECORD"))
-    )
 
+def _stored_clash(groups: Column, c: Column) -> Column:
+    same = F.try_element_at(groups, c["lname"])
+    return F.coalesce(F.exists(same, lambda x: x != c["name"]), F.lit(False))
 
-def offending_paths(cells: Column, top: Column, sub: Column, top_lc: Column, sub_lc: Column):
-    """(bad names, mismatched values, unknown keys) as arrays of key paths."""
-    p = present(cells)
+
+def offending_paths(a: Column, top_lc: Column, sub_lc: Column):
+    """(bad names, mismatched values, unknown keys) as arrays of key paths, from annotated cells ``a``.
+
+    ``a`` must be a column reference (it is read several times per row).
+    """
     bad_top = F.transform(
-        F.filter(p, lambda c: ~is_safe_name(c["name"]) | _case_clash(p, c["name"]) | _stored_clash(top_lc, c["name"])),
+        F.filter(a, lambda c: ~is_safe_name(c["name"]) | _clashes(a, c) | _stored_clash(top_lc, c)),
         lambda c: c["name"],
     )
+    records = F.filter(a, lambda c: c["subs"].isNotNull())
     bad_sub = F.flatten(
         F.transform(
-            _records(cells),
+            records,
             lambda c: F.transform(
                 F.filter(
-                    present(c["subs"]),
+                    c["subs"],
                     lambda s: ~is_safe_name(s["name"])
-                    | _case_clash(present(c["subs"]), s["name"])
-                    | _stored_clash(F.try_element_at(sub_lc, c["name"]), s["name"]),
+                    | _clashes(c["subs"], s)
+                    | _stored_clash(F.try_element_at(sub_lc, c["name"]), s),
                 ),
                 lambda s: _path(c["name"], s["name"]),
             ),
         )
     )
-    mis_top = F.transform(
-        F.filter(
-            p,
-            lambda c: F.try_element_at(top, c["name"]).isNotNull()
-            & ~fits(c["cls"], F.try_element_at(top, c["name"])),
-        ),
-        lambda c: c["name"],
-    )
+    stored_records = F.filter(a, lambda c: c["subs"].isNotNull() & (c["st"] == F.lit("RECORD")))
+    mis_top = F.transform(F.filter(a, lambda c: c["st"].isNotNull() & ~fits(c["cls"], c["st"])), lambda c: c["name"])
     mis_sub = F.flatten(
         F.transform(
-            _stored_records(cells, top),
+            stored_records,
             lambda c: F.transform(
-                F.filter(
-                    present(c["subs"]),
-                    lambda s: F.try_element_at(F.try_element_at(sub, c["name"]), s["name"]).isNotNull()
-                    & ~fits(s["cls"], F.try_element_at(F.try_element_at(sub, c["name"]), s["name"])),
-                ),
+                F.filter(c["subs"], lambda s: s["st"].isNotNull() & ~fits(s["cls"], s["st"])),
                 lambda s: _path(c["name"], s["name"]),
             ),
         )
     )
-    unk_top = F.transform(F.filter(p, lambda c: F.try_element_at(top, c["name"]).isNull()), lambda c: c["name"])
+    unk_top = F.transform(F.filter(a, lambda c: c["st"].isNull()), lambda c: c["name"])
     unk_sub = F.flatten(
         F.transform(
-            _stored_records(cells, top),
-            lambda c: F.transform(
-                F.filter(
-                    present(c["subs"]),
-                    lambda s: F.try_element_at(F.try_element_at(sub, c["name"]), s["name"]).isNull(),
-                ),
-                lambda s: _path(c["name"], s["name"]),
-            ),
+            stored_records,
+            lambda c: F.transform(F.filter(c["subs"], lambda s: s["st"].isNull()), lambda s: _path(c["name"], s["name"])),
         )
     )
     return F.concat(bad_top, bad_sub), F.concat(mis_top, mis_sub), F.concat(unk_top, unk_sub)
 
 
 def with_status(df: DataFrame) -> DataFrame:
-    """Add ``status`` and ``detail`` to a frame carrying cells and lookup columns.
+    """Add ``status``, ``detail`` and ``has_bad_name`` to a frame carrying cells and lookup columns.
 
-    Rows without a lookup (no stored schema) or without cells get null status.
+    Rows without a lookup (no stored schema) or without cells get null
+    status; ``has_bad_name`` is the name check alone (unsafe or case-clashing
+    keys), which also applies to tables without stored fields.
     """
-    bad, mis, unk = offending_paths(F.col("cells"), F.col("top"), F.col("sub"), F.col("top_lc"), F.col("sub_lc"))
+    df = df.withColumn("_a", annotate(F.col("cells"), F.col("top"), F.col("sub")))
+    bad, mis, unk = offending_paths(F.col("_a"), F.col("top_lc"), F.col("sub_lc"))
     df = df.withColumn("_bad", bad).withColumn("_mis", mis).withColumn("_unk", unk)
     applies = F.col("top").isNotNull() & F.col("cells").isNotNull()
     status = (
@@ -130,36 +141,23 @@ def with_status(df: DataFrame) -> DataFrame:
         .when(F.col("status") == TYPE_MISMATCH, F.array_min("_mis"))
         .when(F.col("status") == UNKNOWN_FIELD, F.array_min("_unk"))
     )
-    return df.withColumn("status", status).withColumn("detail", detail).drop("_bad", "_mis", "_unk")
+    df = df.withColumn("status", status).withColumn("detail", detail)
+    df = df.withColumn("has_bad_name", F.coalesce(F.size("_bad") > 0, F.lit(False)))
+    return fence(df.drop("_a", "_bad", "_mis", "_unk"), "checked")
 
 
 def conformance(frame: DataFrame, fields: DataFrame, key: str = "event_type", field_count: int | None = None) -> DataFrame:
     """Attach the schema of ``fields`` for ``frame[key]`` and compute status and detail.
 
     The lookup columns (``top``, ``sub``, ``top_lc``, ``sub_lc``, ``max_version``)
-    are kept so callers can reuse them; :func:`drop_lookup` removes them.
+    and ``has_bad_name`` are kept so callers can reuse them; :func:`drop_lookup`
+    removes them.
     """
     return with_status(attach_lookup(frame, key, fields, field_count))
 
 
 def drop_lookup(df: DataFrame) -> DataFrame:
-    return df.drop("top", "sub", "top_lc", "sub_lc", "max_version")
-
-
-def has_bad_name(cells: Column) -> Column:
-    """True when a present key is unsafe or clashes in case with a sibling key.
-
-    This is the name check of a table without stored fields.
-    """
-    empty_map = F.create_map().cast("map<string,array<string>>")
-    bad, _, _ = offending_paths(
-        cells,
-        F.create_map().cast("map<string,string>"),
-        F.create_map().cast("map<string,map<string,string>>"),
-        empty_map,
-        F.create_map().cast("map<string,map<string,array<string>>>"),
-    )
-    return F.size(bad) > 0
+    return df.drop("top", "sub", "top_lc", "sub_lc", "max_version", "has_bad_name")
 
 
 def unknown_key_paths(stored_top, stored_sub):

@@ -15,6 +15,8 @@ check run map-side; only reports that count *per field* explode them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,19 @@ FITS = "FITS"
 STAGING_SCHEMA_MISMATCH = "STAGING_SCHEMA_MISMATCH"
 
 
+def fence(df: DataFrame, stage: str) -> DataFrame:
+    """Count the rows leaving an expensive stage, which also fences the optimizer.
+
+    Catalyst pushes filters down through projections by substituting the
+    projected expressions, so a later ``filter(is_object)`` would re-run
+    the JSON parse (or the whole conformance check) a second time below the
+    stage.  Filters are not pushed through an observation node, so each
+    expensive column is computed once; the row count is reported as a
+    metric named after the stage.
+    """
+    return df.observe(f"{stage}-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
+
+
 def by_message(df: DataFrame, key: str = "message_id") -> DataFrame:
     """Hash-partition rows by message id into the session's shuffle parallelism.
 
@@ -80,55 +95,64 @@ def extract_event_type(messages: DataFrame, fields: DataFrame) -> DataFrame:
     return df.withColumn("type_error", error).drop("_lname", "_names")
 
 
-def _sub_cells(value: Column) -> Column:
-    entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
-    staged = F.transform(
+def _typed_entries(entries: Column, nested: bool) -> Column:
+    """Cells of map entries, each quantity computed exactly once per value.
+
+    Spark does not share common subexpressions inside lambda functions, so
+    the work is staged through nested ``transform`` calls: every stage reads
+    the previous stage's struct fields instead of re-decoding the variant.
+    """
+    s1 = F.transform(
         entries,
         lambda e: F.struct(
-            e["key"].alias("name"),
-            e["value"].alias("v"),
-            json_kind(F.schema_of_variant(e["value"])).alias("kind"),
+            e["key"].alias("name"), e["value"].alias("v"), json_kind(F.schema_of_variant(e["value"])).alias("kind")
         ),
     )
-
-    def cell(c: Column) -> Column:
-        text = F.when(c["kind"] == "string", F.try_variant_get(c["v"], "$", "string"))
-        n_sub = F.when(c["kind"] == "object", F.size(F.try_variant_get(c["v"], "$", "map<string,variant>")))
-        return F.struct(
+    s2 = F.transform(
+        s1,
+        lambda c: F.struct(
             c["name"].alias("name"),
+            c["v"].alias("v"),
             c["kind"].alias("kind"),
-            class_of(c["kind"], n_sub, text, nested=True).alias("cls"),
-            text.alias("text"),
-        )
+            F.when(c["kind"] == "string", F.try_variant_get(c["v"], "$", "string")).alias("text"),
+            F.when(c["kind"] == "object", F.size(F.try_variant_get(c["v"], "$", "map<string,variant>"))).alias("n_sub"),
+        ),
+    )
+    s3 = F.transform(
+        s2,
+        lambda c: F.struct(
+            c["name"].alias("name"),
+            c["v"].alias("v"),
+            c["kind"].alias("kind"),
+            class_of(c["kind"], c["n_sub"], c["text"], nested=nested).alias("cls"),
+            c["text"].alias("text"),
+            c["n_sub"].alias("n_sub"),
+        ),
+    )
+    return s3
+
 
-    return F.transform(staged, cell)
+def _sub_cells(value: Column) -> Column:
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.transform(
+        _typed_entries(entries, nested=True),
+        lambda c: F.struct(c["name"].alias("name"), c["kind"].alias("kind"), c["cls"].alias("cls"), c["text"].alias("text")),
+    )
 
 
 def cells_of(fields_map: Column) -> Column:
     """Cells of every top-level key of a parsed object (see module doc)."""
-    staged = F.transform(
-        F.map_entries(fields_map),
-        lambda e: F.struct(
-            e["key"].alias("name"),
-            e["value"].alias("v"),
-            json_kind(F.schema_of_variant(e["value"])).alias("kind"),
-        ),
-    )
-
-    def cell(c: Column) -> Column:
-        text = F.when(c["kind"] == "string", F.try_variant_get(c["v"], "$", "string"))
-        n_sub = F.when(c["kind"] == "object", F.size(F.try_variant_get(c["v"], "$", "map<string,variant>")))
-        cls = class_of(c["kind"], n_sub, text, nested=False)
-        return F.struct(
+    return F.transform(
+        _typed_entries(F.map_entries(fields_map), nested=False),
+        lambda c: F.struct(
             c["name"].alias("name"),
             c["kind"].alias("kind"),
-            cls.alias("cls"),
-            text.alias("text"),
-            n_sub.alias("n_sub"),
-            F.when(cls == "RECORD", _sub_cells(c["v"])).alias("subs"),
-        )
-
-    return F.transform(staged, cell)
+            c["cls"].alias("cls"),
+            c["text"].alias("text"),
+            c["n_sub"].alias("n_sub"),
+            F.when(c["cls"] == "RECORD", _sub_cells(c["v"])).alias("subs"),
+        ),
+    )
 
 
 def decode_payload(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -144,12 +168,12 @@ def decode_payload(messages: DataFrame, payload_col: str = "payload") -> DataFra
     valid = is_json_object(trimmed, F.col("_fields"))
     df = df.withColumn("is_object", valid)
     df = df.withColumn("fields", F.when(F.col("is_object"), F.col("_fields"))).drop("_fields")
-    return df.withColumn("n_keys", F.when(F.col("is_object"), F.size("fields")))
+    return fence(df.withColumn("n_keys", F.when(F.col("is_object"), F.size("fields"))), "decoded")
 
 
 def with_cells(decoded: DataFrame) -> DataFrame:
     """Add the ``cells`` array (null for invalid payloads)."""
-    return decoded.withColumn("cells", F.when(F.col("is_object"), cells_of(F.col("fields"))))
+    return fence(decoded.withColumn("cells", F.when(F.col("is_object"), cells_of(F.col("fields")))), "classified")
 
 
 def message_frame(envelopes: DataFrame, fields: DataFrame, cells: bool = True, deliveries: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.conformance import conformance, drop_lookup, has_bad_name
+from eventlake.operators.conformance import conformance, drop_lookup
 from eventlake.operators.infer import additions, field_observations, merge_fields, types_from_observations
 from eventlake.operators.messages import UNKNOWN_FIELD, message_frame
 
@@ -50,7 +50,7 @@ def evolve(frame: DataFrame, fields: DataFrame, field_count: int | None = None)
             F.col("type_error").isNull()
             & F.col("is_object")
             & F.col("top").isNull()
-            & ~has_bad_name(F.col("cells")),
+            & ~F.col("has_bad_name"),
             F.lit(NEW_TABLE),
         )
     )
