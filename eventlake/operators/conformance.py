@@ -33,15 +33,17 @@ def _path(parent: Column, name: Column) -> Column:
     return F.concat(parent, F.lit("."), name)
 
 
-def annotate(cells: Column, top: Column, sub: Column) -> Column:
-    """Present cells with lower-cased name and stored type; record values carry their subfields likewise.
+def annotate(cells: Column, top: Column, sub: Column, top_lc: Column, sub_lc: Column) -> Column:
+    """Present cells with lower-cased name, stored type and stored case group size.
 
-    Computed once per message so the checks below only read struct fields
-    (Spark shares no common subexpressions inside lambda functions).
+    Record values carry their subfields likewise.  Computed once per
+    message so the checks below only read struct fields (Spark shares no
+    common subexpressions inside lambda functions).
     """
 
     def sub_cells(c: Column) -> Column:
         stored = F.try_element_at(sub, c["name"])
+        groups = F.try_element_at(sub_lc, c["name"])
         return F.transform(
             present(c["subs"]),
             lambda s: F.struct(
@@ -49,6 +51,7 @@ def annotate(cells: Column, top: Column, sub: Column) -> Column:
                 F.lower(s["name"]).alias("lname"),
                 s["cls"].alias("cls"),
                 F.try_element_at(stored, s["name"]).alias("st"),
+                F.size(F.try_element_at(groups, F.lower(s["name"]))).alias("lc_n"),
             ),
         )
 
@@ -59,27 +62,42 @@ def annotate(cells: Column, top: Column, sub: Column) -> Column:
             F.lower(c["name"]).alias("lname"),
             c["cls"].alias("cls"),
             F.try_element_at(top, c["name"]).alias("st"),
+            F.size(F.try_element_at(top_lc, F.lower(c["name"]))).alias("lc_n"),
             F.when(c["cls"] == "RECORD", sub_cells(c)).alias("subs"),
         ),
     )
 
 
-def _clashes(siblings: Column, c: Column) -> Column:
-    return F.exists(siblings, lambda o: (o["lname"] == c["lname"]) & (o["name"] != c["name"]))
+def _has_case_twins(cells: Column) -> Column:
+    """Whether two keys of one object differ only by case (keys themselves are unique)."""
+    lowered = F.transform(cells, lambda c: c["lname"])
+    return F.size(F.array_distinct(lowered)) < F.size(lowered)
 
 
-def _stored_clash(groups: Column, c: Column) -> Column:
-    same = F.try_element_at(groups, c["lname"])
-    return F.coalesce(F.exists(same, lambda x: x != c["name"]), F.lit(False))
+def _clashes(siblings: Column, c: Column, twins: Column) -> Column:
+    """Another key of the same object equals this one ignoring case; scanned only when twins exist."""
+    return F.when(twins, F.exists(siblings, lambda o: (o["lname"] == c["lname"]) & (o["name"] != c["name"]))).otherwise(
+        F.lit(False)
+    )
+
+
+def _stored_clash(c: Column) -> Column:
+    """A stored field under the same parent equals this key ignoring case but not exactly.
+
+    The stored case group of the key's lower-cased name holds another name
+    exactly when the key is not stored itself, or the group has two names.
+    """
+    n = F.coalesce(c["lc_n"], F.lit(0))
+    return F.when(c["st"].isNull(), n > 0).otherwise(n > 1)
 
 
-def offending_paths(a: Column, top_lc: Column, sub_lc: Column):
+def offending_paths(a: Column, twins: Column):
     """(bad names, mismatched values, unknown keys) as arrays of key paths, from annotated cells ``a``.
 
-    ``a`` must be a column reference (it is read several times per row).
+    ``a`` and ``twins`` must be column references (each is read several times per row).
     """
     bad_top = F.transform(
-        F.filter(a, lambda c: ~is_safe_name(c["name"]) | _clashes(a, c) | _stored_clash(top_lc, c)),
+        F.filter(a, lambda c: ~is_safe_name(c["name"]) | _clashes(a, c, twins) | _stored_clash(c)),
         lambda c: c["name"],
     )
     records = F.filter(a, lambda c: c["subs"].isNotNull())
@@ -89,9 +107,7 @@ def offending_paths(a: Column, top_lc: Column, sub_lc: Column):
             lambda c: F.transform(
                 F.filter(
                     c["subs"],
-                    lambda s: ~is_safe_name(s["name"])
-                    | _clashes(c["subs"], s)
-                    | _stored_clash(F.try_element_at(sub_lc, c["name"]), s),
+                    lambda s: ~is_safe_name(s["name"]) | _clashes(c["subs"], s, F.lit(True)) | _stored_clash(s),
                 ),
                 lambda s: _path(c["name"], s["name"]),
             ),
@@ -125,8 +141,9 @@ def with_status(df: DataFrame) -> DataFrame:
     status; ``has_bad_name`` is the name check alone (unsafe or case-clashing
     keys), which also applies to tables without stored fields.
     """
-    df = df.withColumn("_a", annotate(F.col("cells"), F.col("top"), F.col("sub")))
-    bad, mis, unk = offending_paths(F.col("_a"), F.col("top_lc"), F.col("sub_lc"))
+    df = df.withColumn("_a", annotate(F.col("cells"), F.col("top"), F.col("sub"), F.col("top_lc"), F.col("sub_lc")))
+    df = df.withColumn("_twins", _has_case_twins(F.col("_a")))
+    bad, mis, unk = offending_paths(F.col("_a"), F.col("_twins"))
     df = df.withColumn("_bad", bad).withColumn("_mis", mis).withColumn("_unk", unk)
     applies = F.col("top").isNotNull() & F.col("cells").isNotNull()
     status = (
@@ -143,7 +160,7 @@ def with_status(df: DataFrame) -> DataFrame:
     )
     df = df.withColumn("status", status).withColumn("detail", detail)
     df = df.withColumn("has_bad_name", F.coalesce(F.size("_bad") > 0, F.lit(False)))
-    return fence(df.drop("_a", "_bad", "_mis", "_unk"), "checked")
+    return fence(df.drop("_a", "_twins", "_bad", "_mis", "_unk"), "checked")
 
 
 def conformance(frame: DataFrame, fields: DataFrame, key: str = "event_type", field_count: int | None = None) -> DataFrame:

@@ -39,18 +39,24 @@ class Evolution:
         return self.inferred.filter(F.col("_scope") == NEW_TABLE).drop("_scope")
 
 
-def evolve(frame: DataFrame, fields: DataFrame, field_count: int | None = None) -> Evolution:
-    """Check ``frame`` (a message frame with cells) against ``fields`` and widen them."""
-    if field_count is None:
-        field_count = fields.count()
+def check_stored(frame: DataFrame, fields: DataFrame, field_count: int | None = None) -> DataFrame:
+    """Check every message against its stored schema.
+
+    Adds ``status``, ``detail``, ``has_bad_name`` and ``has_schema`` (the type
+    has stored fields); the per-row lookup maps are dropped again.
+    """
     checked = conformance(frame, fields, field_count=field_count)
+    return drop_lookup(checked.withColumn("has_schema", F.col("top").isNotNull()).withColumn("_bad_name", F.col("has_bad_name"))).withColumnRenamed(
+        "_bad_name", "has_bad_name"
+    )
+
+
+def evolve_checked(checked: DataFrame, fields: DataFrame, field_count: int) -> Evolution:
+    """Widen ``fields`` from messages already checked by :func:`check_stored`."""
     scope = (
         F.when(F.col("status") == UNKNOWN_FIELD, F.lit(DRIFT))
         .when(
-            F.col("type_error").isNull()
-            & F.col("is_object")
-            & F.col("top").isNull()
-            & ~F.col("has_bad_name"),
+            F.col("type_error").isNull() & F.col("is_object") & ~F.col("has_schema") & ~F.col("has_bad_name"),
             F.lit(NEW_TABLE),
         )
     )
@@ -63,7 +69,14 @@ def evolve(frame: DataFrame, fields: DataFrame, field_count: int | None = None)
     drift = inferred.filter(F.col("_scope") == DRIFT).drop("_scope")
     fresh = inferred.filter(F.col("_scope") == NEW_TABLE).drop("_scope")
     merged = merge_fields(fields, additions(drift, fields), fresh)
-    return Evolution(frame, drop_lookup(checked), inferred, merged, fields, field_count)
+    return Evolution(checked, checked, inferred, merged, fields, field_count)
+
+
+def evolve(frame: DataFrame, fields: DataFrame, field_count: int | None = None) -> Evolution:
+    """Check ``frame`` (a message frame with cells) against ``fields`` and widen them."""
+    if field_count is None:
+        field_count = fields.count()
+    return evolve_checked(check_stored(frame, fields, field_count), fields, field_count)
 
 
 def evolve_envelopes(envelopes: DataFrame, fields: DataFrame) -> Evolution:

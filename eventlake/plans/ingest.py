@@ -17,12 +17,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.jsontext import as_field_map, parse_object
+from eventlake.functions.text import decode_utf8, trim_json_ws
 from eventlake.operators.conformance import conformance, drop_lookup
 from eventlake.operators.messages import INVALID_JSON, INVALID_NAME, TYPE_MISMATCH, message_frame
-from eventlake.plans.evolution import Evolution, evolve
+from eventlake.plans.evolution import Evolution, check_stored, evolve_checked
 
 DEAD_LETTERS = "dead_letters"
 
@@ -36,18 +39,29 @@ class IngestResult:
 def decide(frame: DataFrame, fields: DataFrame, field_count: int | None = None) -> IngestResult:
     """Evolve the schemas on ``frame`` and decide each message's destination.
 
-    The widened field table is small; it is materialised (cached and
-    counted) so its size is known before it is broadcast.  The final pass
-    checks each message against the stored and the widened schema in the
-    same map-side stage, so no per-message join is needed.
+    The batch is parsed and checked against the stored schemas once and
+    persisted (memory, spilling to disk): both the widening aggregation and
+    the final check read it.  The widened field table is small; it is
+    materialised (cached and counted) so its size is known before it is
+    broadcast.  Callers running jobs unpersist ``outcome`` when done.
     """
-    evo = evolve(frame, fields, field_count)
+    if field_count is None:
+        field_count = fields.count()
+    checked = check_stored(frame, fields, field_count)
+    checked = checked.withColumnRenamed("status", "stored_status").withColumnRenamed("detail", "stored_detail")
+    # Variant maps and decoded text are cheap to rebuild from the payload and
+    # costly to cache, so they are left out of the persisted batch.
+    slim = checked.drop("fields", "payload_text").withColumn("status", F.col("stored_status"))
+    checked = slim.persist(StorageLevel.MEMORY_AND_DISK)
+    evo = evolve_checked(checked, fields, field_count)
     merged = evo.merged.cache()
     merged_count = merged.count()
     evo.merged = merged
-    stored = drop_lookup(conformance(frame, fields, field_count=evo.field_count))
-    stored = stored.withColumnRenamed("status", "stored_status").withColumnRenamed("detail", "stored_detail")
-    final = drop_lookup(conformance(stored, merged, field_count=merged_count))
+    final = drop_lookup(conformance(checked.drop("status", "has_bad_name", "has_schema"), merged, field_count=merged_count))
+    final = final.withColumn("payload_text", decode_utf8(F.col("payload")))
+    final = final.withColumn(
+        "fields", F.when(F.col("is_object"), as_field_map(parse_object(trim_json_ws(F.col("payload_text")))))
+    )
     error = F.coalesce(
         F.col("type_error"),
         F.when(~F.col("is_object"), F.lit(INVALID_JSON)),
