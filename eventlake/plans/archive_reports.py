@@ -35,3 +35,23 @@ def latest_archive_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "row_key", "family", "qualifier", F.col("_m.t").alias("cell_ts"), F.col("_m.v").alias("value"), "n_versions"
     )
+
+
+#: The newest cell per row key; ties go to the smallest value.
+LATEST_ARCHIVE_CELL_SQL = """
+SELECT row_key, family, qualifier, cell_ts, value, n_versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY cell_ts DESC, value ASC) AS rn,
+         count(*) OVER (PARTITION BY row_key, family, qualifier) AS n_versions
+  FROM archive_cells) WHERE rn = 1
+"""
+
+#: Archive keys shared by several distinct messages.
+ARCHIVE_KEY_COLLISIONS_SQL = """
+WITH m AS (SELECT message_id, any_value(attributes) AS attributes, any_value(publish_ts) AS publish_ts,
+                  any_value(payload) AS payload FROM envelopes GROUP BY message_id),
+k AS (SELECT message_id, payload,
+             coalesce(list_filter(attributes, lambda a: a.key = 'event_type')[1].value, 'null') || '#' || CAST(epoch_ms(publish_ts) AS VARCHAR) AS row_key
+      FROM m)
+SELECT row_key, count(*) AS n_messages, count(DISTINCT payload) AS n_payloads, min(message_id) AS first_message_id
+FROM k GROUP BY row_key HAVING count(*) >= 2
+"""

@@ -26,3 +26,19 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(~has_attribute(F.col("attributes"), "event_type"), 1)).alias("n_without_type"),
         F.count("stacktrace").alias("n_with_trace"),
     )
+
+
+#: Dead letters per UTC day and error kind.
+DEAD_LETTER_SUMMARY_SQL = """
+SELECT CAST(timestamp AS DATE) AS day,
+       coalesce(regexp_replace(errorMessage, '[0-9]+', '#', 'g'), '(none)') AS error_kind,
+       count(*) AS n_rows, count(DISTINCT payloadBytes) AS n_distinct_payloads,
+       count(*) FILTER (WHERE NOT list_contains(list_transform(attributes, lambda a: a.key), 'event_type')) AS n_without_type,
+       count(stacktrace) AS n_with_trace
+FROM dead_letters GROUP BY ALL
+"""
+
+#: Dead-letter times rendered as UTC text with microseconds.
+FORMAT_ERROR_TIMESTAMP_SQL = """
+SELECT timestamp, strftime(timestamp, '%Y-%m-%d %H:%M:%S.%f') AS timestamp_text FROM dead_letters
+"""

@@ -318,3 +318,26 @@ def parse_failures_per_window(spark: SparkSession, tables_dir: str, width: str =
     )
     return out.select(F.col("w.start").alias("window_start"), "error_code", "n_messages", "n_types")
 
+
+
+#: One row per message with its delivery count.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT message_id, any_value(publish_ts) AS publish_ts, any_value(payload) AS payload,
+       CAST(len(any_value(attributes)) AS INTEGER) AS n_attributes, count(*) AS n_deliveries
+FROM envelopes GROUP BY message_id
+"""
+
+#: Message attributes as ordered key/value rows.
+ATTRIBUTES_TO_ROWS_SQL = """
+WITH m AS (SELECT message_id, any_value(attributes) AS attributes FROM envelopes GROUP BY message_id)
+SELECT message_id, CAST(i AS INTEGER) AS pos, attributes[i].key AS key, attributes[i].value AS value
+FROM m, range(1, len(attributes) + 1) t(i)
+"""
+
+#: The ten busiest publish seconds.
+PEAK_RATE_SECONDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_deliveries DESC, second_start) AS INTEGER) AS rank, second_start, n_deliveries, n_messages
+FROM (SELECT date_trunc('second', publish_ts) AS second_start, count(*) AS n_deliveries, count(DISTINCT message_id) AS n_messages
+      FROM envelopes GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""

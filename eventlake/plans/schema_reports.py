@@ -324,3 +324,35 @@ def first_per_window(spark: SparkSession, tables_dir: str, width: str = "10 seco
         F.col("f.publish_ts").alias("publish_ts"),
         F.col("f.new_fields").alias("new_fields"),
     )
+
+
+#: Per table and version: first added time, rows added, running totals.
+SCHEMA_VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT table_name, version, min(added_ts) AS added_ts, count(*) AS n_added,
+         count(*) FILTER (WHERE parent IS NULL) AS n_top
+  FROM table_fields GROUP BY table_name, version)
+SELECT table_name, version, added_ts, n_added,
+       sum(n_added) OVER (PARTITION BY table_name ORDER BY version) AS n_total,
+       sum(n_top) OVER (PARTITION BY table_name ORDER BY version) AS n_top_level
+FROM v
+"""
+
+#: Catalog and field-table consistency findings.
+CATALOG_SCHEMA_GAPS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'no_fields' AS finding, c.table_name, CAST(NULL AS VARCHAR) AS field_name FROM table_catalog c
+  WHERE c.table_name NOT IN (SELECT table_name FROM table_fields)
+  UNION ALL
+  SELECT 'no_catalog', f.table_name, NULL FROM (SELECT DISTINCT table_name FROM table_fields) f
+  WHERE f.table_name NOT IN (SELECT table_name FROM table_catalog)
+  UNION ALL
+  SELECT 'empty_record', r.table_name, r.field_name FROM table_fields r
+  WHERE r.parent IS NULL AND r.field_type = 'RECORD'
+    AND NOT EXISTS (SELECT 1 FROM table_fields s WHERE s.table_name = r.table_name AND s.parent = r.field_name)
+  UNION ALL
+  SELECT 'orphan_subfield', s.table_name, s.field_name FROM table_fields s
+  WHERE s.parent IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM table_fields r WHERE r.table_name = s.table_name AND r.parent IS NULL
+      AND r.field_type = 'RECORD' AND r.field_name = s.parent))
+"""
