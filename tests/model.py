@@ -307,3 +307,52 @@ class Model:
                     err = status
             out[mid] = (f["event_type"], "dead_letters" if err else f["event_type"], err)
         return out
+
+
+def widen(schema, drifted_rows):
+    """Schema plus the fields ``drifted_rows`` add (new fields, records and subfields of records)."""
+    inferred = {k: t for k, (t, _) in infer(drifted_rows).items()}
+    out = dict(schema)
+    for (p, n), t in inferred.items():
+        if (p, n) in schema:
+            continue
+        if p is None or schema.get((None, p)) == "RECORD" or ((None, p) not in schema and inferred.get((None, p)) == "RECORD"):
+            out[(p, n)] = t
+    return out
+
+
+def staged_run(model):
+    """{message_id: (hour, event_type, destination, error_code)} for hourly batches in publish order."""
+    out, by_type = {}, {}
+    for mid, f in model.facts.items():
+        hour = f["publish_ts"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        err = f["type_error"] or (None if f["obj"] is not None else "INVALID_JSON")
+        if err:
+            out[mid] = (hour, f["event_type"], "dead_letters", err)
+        else:
+            by_type.setdefault(f["event_type"], []).append((hour, f["publish_ts"], mid, f["cells"]))
+    for et, rows in by_type.items():
+        schema = dict(model.schemas[et]) if et in model.schemas else None
+        hours = {}
+        for r in rows:
+            hours.setdefault(r[0], []).append(r)
+        for h in sorted(hours):
+            batch = hours[h]
+            if schema is None:
+                usable = [(ts, mid, c) for _, ts, mid, c in batch if status_of(c, {})[0] != "INVALID_NAME"]
+                created = infer(usable)
+                if created:
+                    schema = {k: t for k, (t, _) in created.items()}
+            staged = []
+            for _, ts, mid, c in batch:
+                st, _ = status_of(c, schema or {})
+                if st in ("INVALID_NAME", "TYPE_MISMATCH"):
+                    out[mid] = (h, et, "dead_letters", st)
+                elif st == "UNKNOWN_FIELD" and schema is not None:
+                    out[mid] = (h, et, et + "_temp", None)
+                    staged.append((ts, mid, c))
+                else:
+                    out[mid] = (h, et, et, None)
+            if staged:
+                schema = widen(schema, staged)
+    return out
