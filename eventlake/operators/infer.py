@@ -98,8 +98,12 @@ def _null_safe_key(left: DataFrame, right: DataFrame):
 
 
 def new_fields(inferred: DataFrame, fields: DataFrame) -> DataFrame:
-    """Inferred rows whose ``(parent, field_name)`` the table does not store."""
-    stored = F.broadcast(_stored(fields))
+    """Inferred rows whose ``(parent, field_name)`` the table does not store.
+
+    Both sides are per-field summaries; adaptive execution chooses the join
+    from their measured sizes.
+    """
+    stored = _stored(fields)
     return inferred.join(stored, _null_safe_key(inferred, stored), "left_anti")
 
 
@@ -133,8 +137,8 @@ def diff_nested_fields(inferred: DataFrame, fields: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("existing_subfields"))
     )
     subs = new_fields(inferred, fields).filter(F.col("parent").isNotNull())
-    subs = subs.join(F.broadcast(stored_records), ["event_type", "parent"], "left_semi")
-    subs = subs.join(F.broadcast(existing), ["event_type", "parent"], "left")
+    subs = subs.join(stored_records, ["event_type", "parent"], "left_semi")
+    subs = subs.join(existing, ["event_type", "parent"], "left")
     return subs.select(
         "event_type",
         "parent",
@@ -169,7 +173,7 @@ def merge_fields(stored: DataFrame, added: DataFrame, new_tables: DataFrame) ->
     ``added`` and ``new_tables`` have ``event_type, parent, field_name, field_type``.
     """
     versions = stored.groupBy("table_name").agg(F.max("version").alias("_max_version"))
-    add = added.withColumnRenamed("event_type", "table_name").join(F.broadcast(versions), "table_name", "left")
+    add = added.withColumnRenamed("event_type", "table_name").join(versions, "table_name", "left")
     add = add.select(
         "table_name", "parent", "field_name", "field_type", (F.coalesce("_max_version", F.lit(0)) + 1).cast("int").alias("version")
     )

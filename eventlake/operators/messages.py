@@ -73,7 +73,7 @@ def with_delivery_counts(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def extract_event_type(messages: DataFrame, fields: DataFrame) -> DataFrame:
+def extract_event_type(messages: DataFrame, fields: DataFrame, field_count: int | None = None) -> DataFrame:
     """Add ``event_type`` and ``type_error`` from the first ``event_type`` attribute.
 
     The value is trimmed of ASCII white space (case kept).  ``type_error`` is
@@ -81,11 +81,14 @@ def extract_event_type(messages: DataFrame, fields: DataFrame) -> DataFrame:
     INVALID_NAME when the name is unsafe or equals a stored table name in a
     different case (the two would collide as directories and columns).
     """
-    from eventlake.operators.schema_lookup import table_name_groups
+    from eventlake.operators.schema_lookup import broadcast_if_bounded, table_name_groups
 
     trimmed = trim_ascii_ws(first_attribute(F.col("attributes"), "event_type"))
     df = messages.withColumn("event_type", F.when(trimmed != "", trimmed))
-    groups = F.broadcast(table_name_groups(fields))
+    if field_count is None:
+        field_count = fields.count()
+    # One row per distinct table name: never more rows than the field table.
+    groups = broadcast_if_bounded(table_name_groups(fields), field_count)
     df = df.join(groups, F.lower(df["event_type"]) == groups["_lname"], "left")
     case_clash = F.coalesce(F.exists(F.col("_names"), lambda n: n != F.col("event_type")), F.lit(False))
     error = (
@@ -176,14 +179,16 @@ def with_cells(decoded: DataFrame) -> DataFrame:
     return fence(decoded.withColumn("cells", F.when(F.col("is_object"), cells_of(F.col("fields")))), "classified")
 
 
-def message_frame(envelopes: DataFrame, fields: DataFrame, cells: bool = True, deliveries: bool = False) -> DataFrame:
+def message_frame(
+    envelopes: DataFrame, fields: DataFrame, cells: bool = True, deliveries: bool = False, field_count: int | None = None
+) -> DataFrame:
     """Distinct messages with event type, decoded payload, validity and cells.
 
     With ``deliveries`` the frame also counts envelope rows per message
     (``n_deliveries``) in the same deduplicating aggregation.
     """
     unique = with_delivery_counts(envelopes) if deliveries else distinct_messages(envelopes)
-    df = extract_event_type(unique, fields)
+    df = extract_event_type(unique, fields, field_count)
     df = decode_payload(df)
     return with_cells(df) if cells else df
 

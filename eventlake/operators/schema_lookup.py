@@ -78,6 +78,19 @@ def build_lookup(fields: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_if_bounded(small: DataFrame, bound_rows: int | None) -> DataFrame:
+    """Hint a broadcast when ``small`` is known to hold at most :data:`BROADCAST_MAX_FIELDS` rows.
+
+    ``bound_rows`` is an upper bound on its rows (for tables derived from a
+    field table, that table's row count).  Without a bound, or beyond the
+    limit, no hint is given and adaptive execution picks the join from the
+    measured size of the shuffled side.
+    """
+    if bound_rows is not None and bound_rows <= BROADCAST_MAX_FIELDS:
+        return F.broadcast(small)
+    return small
+
+
 def attach_lookup(df: DataFrame, key: str, fields: DataFrame, field_count: int | None = None) -> DataFrame:
     """Left-join the schema lookup of ``fields`` to ``df`` on ``df[key] = table_name``.
 

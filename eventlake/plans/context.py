@@ -37,6 +37,20 @@ class Tables:
     def fields(self) -> DataFrame:
         return self.read("table_fields")
 
+    @property
+    def field_count(self) -> int:
+        """Rows of the field table (small metadata), counted once; bounds every broadcast of schema data."""
+        if "_field_count" not in self._cache:
+            self._cache["_field_count"] = self.fields.count()
+        return self._cache["_field_count"]
+
+    def count_of(self, name: str) -> int:
+        """Rows of a small metadata table (catalog, field table), counted once per context."""
+        key = f"_count_{name}"
+        if key not in self._cache:
+            self._cache[key] = self.read(name).count()
+        return self._cache[key]
+
     def frame(self, cells: bool = True) -> DataFrame:
         """Distinct messages with type, decoded payload, validity and cells."""
-        return message_frame(self.envelopes, self.fields, cells=cells)
+        return message_frame(self.envelopes, self.fields, cells=cells, field_count=self.field_count)

@@ -31,6 +31,7 @@ class Evolution:
     merged: DataFrame
     fields: DataFrame
     field_count: int
+    observations: DataFrame | None = None
 
     def drift_inferred(self) -> DataFrame:
         return self.inferred.filter(F.col("_scope") == DRIFT).drop("_scope")
@@ -69,7 +70,7 @@ def evolve_checked(checked: DataFrame, fields: DataFrame, field_count: int) -> E
     drift = inferred.filter(F.col("_scope") == DRIFT).drop("_scope")
     fresh = inferred.filter(F.col("_scope") == NEW_TABLE).drop("_scope")
     merged = merge_fields(fields, additions(drift, fields), fresh)
-    return Evolution(checked, checked, inferred, merged, fields, field_count)
+    return Evolution(checked, checked, inferred, merged, fields, field_count, observations)
 
 
 def evolve(frame: DataFrame, fields: DataFrame, field_count: int | None = None) -> Evolution:

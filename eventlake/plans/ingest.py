@@ -34,6 +34,7 @@ DEAD_LETTERS = "dead_letters"
 class IngestResult:
     evolution: Evolution
     outcome: DataFrame  # message frame + stored_status, status, error_code, destination
+    checked: DataFrame  # the persisted batch checked against the stored schemas
 
 
 def decide(frame: DataFrame, fields: DataFrame, field_count: int | None = None) -> IngestResult:
@@ -70,7 +71,7 @@ def decide(frame: DataFrame, fields: DataFrame, field_count: int | None = None)
     final = final.withColumn("error_code", error).withColumn(
         "destination", F.when(F.col("error_code").isNull(), F.col("event_type")).otherwise(F.lit(DEAD_LETTERS))
     )
-    return IngestResult(evo, final)
+    return IngestResult(evo, final, checked)
 
 
 def ingest_outcome(envelopes: DataFrame, fields: DataFrame) -> IngestResult:

@@ -37,3 +37,10 @@ def odd(data_root):
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(autouse=True, scope="module")
+def _release_cache(spark):
+    """Cached intermediates of one module's queries are released before the next module."""
+    yield
+    spark.catalog.clearCache()

@@ -18,6 +18,7 @@ def _one_col(spark, values, fn, kind="string"):
 
 
 def test_strict_object(spark):
+    # Made-up payloads, several deliberately malformed.
     cases = {
         '{"a":1}': True,
         '  {"a": {"b": [1, 2]}}\r\n': True,

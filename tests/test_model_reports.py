@@ -170,3 +170,38 @@ def test_wrapped_rows_parse_back(spark, sf001):
         assert json.loads(r.payloadString) == original
         assert "\n" in r.payloadString and bytes(r.payloadBytes) == r.payloadString.encode("utf-8")
         assert r.attributes == [] and r.errorMessage == "STAGING_SCHEMA_MISMATCH" and r.stacktrace is None
+
+
+def test_approx_players_accuracy(spark, sf001, m):
+    exact = collections.defaultdict(set)
+    counts = collections.Counter()
+    for mid, f in m.usable():
+        player = f["obj"].get("PlayerId")
+        if isinstance(player, str) and player != "":
+            key = (f["publish_ts"].date(), f["event_type"])
+            exact[key].add(player)
+            counts[key] += 1
+    got = {(r.day, r.event_type): (r.n_messages, r.approx_players) for r in message_reports.approx_distinct_players(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for key, players in exact.items():
+        n, approx = got[key]
+        assert n == counts[key]
+        if len(players) <= 100:
+            assert approx == len(players)
+        else:
+            assert abs(approx - len(players)) <= 0.05 * len(players)
+
+
+def test_top_players(spark, sf001, m):
+    per = collections.defaultdict(lambda: [0, set()])
+    total = 0
+    for mid, f in m.usable():
+        player = f["obj"].get("PlayerId")
+        if isinstance(player, str) and player != "":
+            per[player][0] += 1
+            per[player][1].add(f["event_type"])
+            total += 1
+    ranked = sorted(per.items(), key=lambda kv: (-kv[1][0], kv[0]))[:20]
+    exp = [(i + 1, p, v[0], len(v[1]), v[0] / total) for i, (p, v) in enumerate(ranked)]
+    got = [tuple(r) for r in message_reports.top_players(spark, sf001).orderBy("rank").collect()]
+    assert got == exp
