@@ -17,10 +17,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "eventlake") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "eventlake", driver_memory: str = "8g"
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; it only applies when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
