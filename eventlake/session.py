@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC instants and adaptive execution.
@@ -18,16 +15,23 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "eventlake", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "eventlake",
+    driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     ``driver_memory`` matters in local mode, where the driver JVM also runs
-    every task; it only applies when this call starts the JVM.
+    every task; it only applies when this call starts the JVM, like
+    ``checkpoint_dir``, the folder shared by all executors for checkpoints.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -37,22 +41,14 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables, as named in ``spark.checkpoint.dir``.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (local runs and tests) is a fresh scratch folder created and registered.
+    It must be shared by the driver and all executors, so there is no
+    local default: sessions without the setting get an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not configured:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="eventlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
-def scratch_dir(prefix: str = "eventlake-") -> str:
-    """A new, empty local folder for tests and examples."""
-    base = os.environ.get("TMPDIR", "/tmp")
-    return tempfile.mkdtemp(prefix=prefix, dir=base)
+    return configured
