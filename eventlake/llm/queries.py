@@ -14,6 +14,7 @@ from eventlake.llm.license_scan import license_scanner
 from eventlake.llm.page_text import extract_pages
 from eventlake.llm.piece_encoding import piece_decoder, piece_encoder
 from eventlake.llm.quality import fit_quality_model, quality_scorer
+from eventlake.llm.repeated_spans import cut_texts, text_key
 from eventlake.llm.simhash import near_duplicates
 from eventlake.llm.toxicity import fit_toxicity_model, toxicity_scorer
 
@@ -97,6 +98,26 @@ def _scored(docs: DataFrame, score: Column, least: float) -> DataFrame:
     return rows.withColumn("predicted", (F.col("score") >= least).cast("int"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document loses when passages of 200 bytes that stand anywhere else are cut out."""
+    docs = table(spark, tables_dir, "documents")
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = docs.select(
+        "doc_id", text_key("text").alias("key"), F.octet_length(data).alias("n_bytes"), F.sha2(data, 256).alias("whole")
+    )
+    cut = cut_texts(docs).select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept"))
+    # Dealt out anew, so that the join may split a text that many rows share.
+    cut = cut.repartition(spark.sparkContext.defaultParallelism)
+    none = F.lit(0).cast("bigint")
+    return rows.join(cut, "key", "left").select(
+        "doc_id",
+        F.col("n_bytes").cast("bigint").alias("n_bytes"),
+        F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("kept", "whole").alias("kept_sha256"),
+    )
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document stands in benchmark items too, and in how many of them."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -31,7 +31,7 @@ BITS = 64
 #: Shingles hashed at once; bounds the memory for long texts.
 BLOCK_SHINGLES = 1 << 16
 #: Keys with more members than this are searched outwards from one member instead of pair by pair.
-SMALL_GROUP = 32
+SMALL_GROUP = 8
 
 
 def fingerprint(text: str | None, shingle: int) -> int:

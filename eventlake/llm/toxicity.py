@@ -81,7 +81,7 @@ class ToxicityModel:
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-    max_examples: int = 12000, alpha: float = 0.1, l1: float = 0.5, l2: float = 0.1,
+    max_examples: int = 12000, alpha: float = 0.3, l1: float = 2.0, l2: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents (label 1: toxic); without any, every score is a half."""
     sample = labelled_texts(docs, labels, doc_id, text, label, max_examples).persist()
