@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Decimal number text, optional sign, exponent and surrounding white space; ASCII digits only.
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 #: ISO date, or date and time with optional fraction (up to 9 digits) and zone (Z or +hh:mm).
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?\z"
 #: Text the original warehouse loader took for a record: two or more ``key=value`` pairs.
 RECORD_TEXT = r"^.*[^=]=(.*[^ ]), .*[^=]=(.*[^ ])$"
 

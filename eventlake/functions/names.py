@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 
 #: Safe identifier: a letter or underscore, then letters, digits or underscores (ASCII only).
-SAFE_NAME = r"^[A-Za-z_][A-Za-z0-9_]*$"
+#: It ends in ``\\z``, since ``$`` also matches before a final line break.
+SAFE_NAME = r"^[A-Za-z_][A-Za-z0-9_]*\z"
 
 
 def is_safe_name(name: Column) -> Column:

@@ -17,23 +17,26 @@ from eventlake.functions.classify import fits, iso_instant
 from eventlake.functions.pyjson import RAW_PATH_SEPARATOR, raw_scalar_texts
 from eventlake.sources.tables import TYPE_ALIASES
 
+#: The order in which clients write the fields of match events, common fields first.
+CLIENT_ORDER = (
+    "EventName", "EventId", "TitleId", "PlayerId", "Timestamp", "ServerTimestamp", "Platform", "ClientVersion",
+    "MatchId", "Mode", "MapName", "DurationSec", "Score", "Party", "Result",
+    "size", "leader", "placement", "kills", "outcome",
+)
 SPARK_TYPES = {"FLOAT": "double", "TIMESTAMP": "timestamp", "STRING": "string"}
 
 
 def schema_rows(fields: DataFrame, table: str) -> list[tuple[str | None, str, str]]:
-    """The stored ``(parent, field_name, field_type)`` rows of one table, by version then stored order.
+    """The stored ``(parent, field_name, field_type)`` rows of one table, in a fixed order.
 
     A single table's field list is small metadata, so it is brought to the
-    driver to shape the projection; columns keep the order the fields were
-    recorded in, with later versions after earlier ones.
+    driver to shape the projection.  Later versions come after earlier ones;
+    within a version, fields that clients always write in one order come
+    first in that order, then the others by name.
     """
-    rows = (
-        fields.withColumn("_pos", F.monotonically_increasing_id())
-        .filter(F.col("table_name") == table)
-        .select("parent", "field_name", "field_type", "version", "_pos")
-        .orderBy("version", "_pos")
-        .collect()
-    )
+    rows = fields.filter(F.col("table_name") == table).select("parent", "field_name", "field_type", "version").collect()
+    known = {name: at for at, name in enumerate(CLIENT_ORDER)}
+    rows.sort(key=lambda r: (r.version, known.get(r.field_name, len(known)), r.field_name, r.parent or ""))
     return [(r.parent, r.field_name, TYPE_ALIASES.get(r.field_type, r.field_type)) for r in rows]
 
 
@@ -61,15 +64,17 @@ def typed_columns(table_rows: list[tuple[str | None, str, str]], cells_with_valu
     for name, typ in top:
         cell = F.try_element_at(by_name, F.lit(name))
         if typ == "RECORD":
+            if name not in subs:
+                # A record gets its column with its first subfield; a struct without fields cannot be stored.
+                continue
             sub_map = F.map_from_entries(F.transform(cell["subs"], lambda s: F.struct(s["name"], s)))
             fields = []
-            for sub_name, sub_type in subs.get(name, []):
+            for sub_name, sub_type in subs[name]:
                 sub_cell = F.try_element_at(sub_map, F.lit(sub_name))
                 key = F.lit(name + RAW_PATH_SEPARATOR + sub_name)
                 conv = _convert(sub_cell, sub_type, raw, key) if sub_type in SPARK_TYPES else F.lit(None)
                 fields.append(conv.cast(SPARK_TYPES.get(sub_type, "string")).alias(sub_name))
-            value = F.when((cell["cls"] == "RECORD"), F.struct(*fields)) if fields else F.lit(None)
-            cols.append(value.alias(name))
+            cols.append(F.when(cell["cls"] == "RECORD", F.struct(*fields)).alias(name))
         else:
             conv = _convert(cell, typ, raw, F.lit(name)) if typ in SPARK_TYPES else F.lit(None)
             cols.append(conv.cast(SPARK_TYPES.get(typ, "string")).alias(name))

@@ -5,8 +5,8 @@ parameters always give the same rows, in batch (``spark.range``) or as a
 stream (the ``rate`` source), with no per-row Python.  FLOAT fields get JSON
 numbers, TIMESTAMP fields ISO instants ending in ``Z`` and STRING fields
 non-empty text that reads neither as a number nor as a date.  With
-``drift_rate`` a share of messages also carries a ``State`` or ``ZipCode``
-field, equally likely, to exercise schema drift.
+``drift_rate`` a share of messages also carries a state name or a zip code,
+equally likely, in a field that the table lacks, to exercise schema drift.
 """
 
 from __future__ import annotations
@@ -64,6 +64,12 @@ def payload_struct(rows, event_type: str, seed: int, tick: Column, start: Column
     return F.struct(*cols)
 
 
+def _unstored(name: str, stored: set[str]) -> str:
+    """``name``, or where the table already has that field, the first of name2, name3, ... it lacks."""
+    taken = {field.lower() for field in stored}
+    return next(key for key in (name, *(f"{name}{at}" for at in range(2, len(stored) + 3))) if key.lower() not in taken)
+
+
 def messages_from_ticks(
     ticks: DataFrame,
     rows,
@@ -82,9 +88,11 @@ def messages_from_ticks(
         bucket = F.pmod(_h(seed, tick, "drift"), F.lit(1_000_000)) / F.lit(1_000_000.0)
         state = F.element_at(F.array(*[F.lit(s) for s in STATES]), (F.pmod(_h(seed, tick, "state"), F.lit(len(STATES))) + 1).cast("int"))
         zip_code = F.format_string("%05d", F.pmod(_h(seed, tick, "zip"), F.lit(100_000)))
+        stored = {name for _, name, _ in rows}
+        state_key, zip_key = _unstored(DRIFT_STATE, stored), _unstored(DRIFT_ZIP, stored)
         extra = (
-            F.when(bucket < drift_rate / 2, F.concat(F.lit(f', "{DRIFT_STATE}": "'), state, F.lit('"')))
-            .when(bucket < drift_rate, F.concat(F.lit(f', "{DRIFT_ZIP}": "'), zip_code, F.lit('"')))
+            F.when(bucket < drift_rate / 2, F.concat(F.lit(f', "{state_key}": "'), state, F.lit('"')))
+            .when(bucket < drift_rate, F.concat(F.lit(f', "{zip_key}": "'), zip_code, F.lit('"')))
             .otherwise(F.lit(""))
         )
         json = F.concat(F.substring(json, F.lit(1), F.length(json) - 1), extra, F.lit("}"))

@@ -7,8 +7,6 @@ columns and push filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +36,8 @@ TYPE_ALIASES = {"s": "STRING", "n": "FLOAT"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of a table: ``<dir>/<name>.parquet`` when that exists, else ``<dir>/<name>``."""
-    file_path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(file_path) or "://" in tables_dir:
-        return file_path
-    return os.path.join(tables_dir, name)
+    """Path of a table, which is one file or a folder of part files."""
+    return f"{tables_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.conformance import conformance, drop_lookup
 from eventlake.operators.conformance import unknown_key_paths
+from eventlake.sources.paths import path_exists
 from eventlake.operators.messages import UNKNOWN_FIELD, decode_payload, distinct_messages, extract_event_type, usable, with_cells
 
 PANE_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, pane string, fired_after timestamp, n_messages bigint, new_fields array<string>"
@@ -63,6 +64,6 @@ def early_panes(stream: DataFrame, fields: DataFrame, folder: str, width: str =
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     query.awaitTermination()
-    if not os.path.exists(out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], PANE_SCHEMA + ", batch_id bigint")
     return spark.read.parquet(out)

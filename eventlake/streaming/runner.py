@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import checkpoint_root
+from eventlake.sources.paths import path_exists
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -63,6 +64,6 @@ def run_append(stream: DataFrame, folder: str, output_mode: str = "append") -> D
     )
     query.awaitTermination()
     spark: SparkSession = stream.sparkSession
-    if not os.path.exists(out) and "://" not in out:
+    if not path_exists(spark, out):
         return spark.createDataFrame([], stream.schema.add("batch_id", "bigint"))
     return spark.read.parquet(out)

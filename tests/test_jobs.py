@@ -5,13 +5,13 @@ import json
 
 from pyspark.sql import functions as F
 
-from eventlake.plans.jobs import IngestJob
-from eventlake.sources.tables import ENVELOPE_SCHEMA
+from eventlake.plans.import_job import ImportJob
+from eventlake.plans.jobs import MESSAGE_ID, IngestJob
+from eventlake.sources.tables import ENVELOPE_SCHEMA, SCHEMAS, read_table
 
-# Made-up events: a base shape, then the same shape with every kind of drift.
-BASE = {"TitleId": 100, "EventName": "new_event", "Timestamp": "2019-02-11T18:25:50Z", "nc1": {"item_id": "none", "uses": 0}}
-DRIFTED = dict(BASE, nc1={"item_id": "none", "uses": 0, "desc": "test"}, nc2={"item_id": "2", "uses": 1, "desc": "test"},
-               nc3="hello", nc4="hello_world")
+# Made-up events of a racing game; the second adds a record, a subfield and a plain field.
+LAP = {"Track": "harbour", "LapMs": 81250, "Pit": {"tyres": "soft"}}
+LONG_LAP = {"Track": "harbour", "LapMs": 90100, "Pit": {"tyres": "hard", "fuel": 12.5}, "Crash": {"corner": 4}, "Rain": "light"}
 
 
 def _envelopes(spark, rows):
@@ -24,39 +24,62 @@ def _envelopes(spark, rows):
 
 def test_drift_widens_then_routes(spark, scratch):
     job = IngestJob(spark, scratch)
-    t0 = dt.datetime(2019, 2, 11, 18, 25, 50)
-    first = _envelopes(spark, [("m1", t0, "new_event", json.dumps(BASE))])
-    out1 = {r.message_id: r.destination for r in job.run_batch(first, 0).collect()}
-    assert out1 == {"m1": "new_event"}
-    second = _envelopes(
-        spark,
-        [
-            ("m2", t0 + dt.timedelta(seconds=5), "new_event", json.dumps(DRIFTED)),
-            ("m3", t0 + dt.timedelta(seconds=6), None, json.dumps(BASE)),
-            ("m4", t0 + dt.timedelta(seconds=7), "new_event", '{"TitleId": 1'),
-            ("m5", t0 + dt.timedelta(seconds=8), "new_event", json.dumps(dict(BASE, TitleId="n/a"))),
-        ],
-    )
-    out2 = {r.message_id: (r.destination, r.error_code) for r in job.run_batch(second, 1).collect()}
-    assert out2 == {
-        "m2": ("new_event", None),
+    start = dt.datetime(2026, 5, 4, 12)
+    assert job.run_batch(_envelopes(spark, [("m1", start, "lap", json.dumps(LAP))]), 0).first().destination == "lap"
+    rows = [
+        ("m2", start, "lap", json.dumps(LONG_LAP)),
+        ("m3", start, None, json.dumps(LAP)),
+        ("m4", start, "lap", '{"LapMs": 1'),
+        ("m5", start, "lap", json.dumps(LAP | {"LapMs": "slow"})),
+    ]
+    decided = {r.message_id: (r.destination, r.error_code) for r in job.run_batch(_envelopes(spark, rows), 1).collect()}
+    assert decided == {
+        "m2": ("lap", None),
         "m3": ("dead_letters", "MISSING_EVENT_TYPE"),
         "m4": ("dead_letters", "INVALID_JSON"),
         "m5": ("dead_letters", "TYPE_MISMATCH"),
     }
-    table = job.read_table("new_event")
-    top = [c for c in table.columns if c not in ("message_id", "publish_ts", "batch")]
-    assert sorted(top) == ["EventName", "Timestamp", "TitleId", "nc1", "nc2", "nc3", "nc4"]
-    rows = {r.message_id: r for r in table.collect()}
-    assert rows["m1"].nc3 is None and rows["m1"].nc1.desc is None
-    assert rows["m2"].nc2.item_id == 2.0 and rows["m2"].nc1.desc == "test"
-    fields = spark.read.parquet(job.path("fields"))
-    assert fields.filter("batch = 1").count() == 7  # nc1.desc, nc2 and its 3 subfields, nc3, nc4
+    laps = {r[MESSAGE_ID]: r for r in job.read_table("lap").collect()}
+    assert set(laps) == {"m1", "m2"}
+    assert laps["m1"].Rain is None and laps["m1"].Pit.fuel is None
+    assert laps["m2"].Pit.fuel == 12.5 and laps["m2"].Crash.corner == 4.0
+    added = spark.read.parquet(job.path("fields")).filter("batch = 1")
+    assert {(r.parent, r.field_name) for r in added.collect()} == {
+        ("Pit", "fuel"), (None, "Crash"), ("Crash", "corner"), (None, "Rain"),
+    }
     dead = spark.read.parquet(job.path("dead_letters"))
     assert sorted(r.errorMessage for r in dead.collect()) == ["INVALID_JSON", "MISSING_EVENT_TYPE", "TYPE_MISMATCH"]
     archive = spark.read.parquet(job.path("archive"))
     assert archive.count() == 5
-    assert archive.filter(F.col("row_key") == "new_event#1549909550000").count() == 1
+    assert archive.filter(F.col("row_key") == "lap#1777896000000").count() == 4
+
+
+def test_every_message_of_later_batches_ends_in_one_place(spark, scratch):
+    """Batches without new fields, fields named like envelope columns, redeliveries, and a type named dead_letters."""
+    start = dt.datetime(2026, 5, 4)
+    known = [("t", None, name, "FLOAT", 1, start) for name in ("x", "message_id", "publish_ts", "batch")]
+    job = IngestJob(spark, scratch, spark.createDataFrame(known, SCHEMAS["table_fields"]))
+    payload = '{"x": 1, "message_id": 2, "publish_ts": 3, "batch": 4}'
+    job.run_batch(_envelopes(spark, [("a", start, "t", payload)]), 0)
+    rows = [("a", start, "t", payload), ("b", start, "t", payload), ("c", start, "dead_letters", '{"r": {"n": null}, "y": 1}')]
+    assert {r.message_id for r in job.run_batch(_envelopes(spark, rows), 1).collect()} == {"b", "c"}
+    job.run_batch(_envelopes(spark, [("d", start, "dead_letters", '{"r": {"n": 5}}')]), 2)
+    stored = job.read_table("t").collect()
+    assert sorted((r[MESSAGE_ID], r.message_id, r.publish_ts, r.batch) for r in stored) == [("a", 2, 3, 4), ("b", 2, 3, 4)]
+    named = {r[MESSAGE_ID]: r for r in job.read_table("dead_letters").collect()}
+    assert set(named) == {"c", "d"} and named["d"].r.n == 5.0
+    assert spark.read.schema("errorMessage string").parquet(job.path("dead_letters")).count() == 0
+
+
+def test_landing_files_are_published_once(spark, scratch, sf001):
+    lines = read_table(spark, sf001, "import_lines")
+    first = lines.select("file_path").orderBy("file_path").first().file_path
+    job = ImportJob(spark, scratch)
+    job.publish(lines.filter(F.col("file_path") == first))
+    job.publish(lines)
+    job.publish(lines)
+    messages = job.messages()
+    assert messages.count() == messages.select("message_id").distinct().count() == lines.count()
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
@@ -83,5 +106,5 @@ def test_stream_restarts_from_checkpoint(spark, scratch):
     job.stream(stream, f"{scratch}/ckpt", available_now=True).awaitTermination()
     _envelopes(spark, [("b", t0, "t", '{"x": 2}')]).write.parquet(f"{topic}/f2")
     job.stream(message_stream(spark, topic + "/*"), f"{scratch}/ckpt", available_now=True).awaitTermination()
-    rows = sorted(r.message_id for r in spark.read.parquet(job.path("tables", "t")).collect())
+    rows = sorted(r[MESSAGE_ID] for r in job.read_table("t").collect())
     assert rows == ["a", "b"]
