@@ -35,12 +35,14 @@ from eventlake.llm.suffix_groups import suffix_array
 LENGTH, GRAM = 200, 100
 #: Window positions hashed at once, and bytes of contexts in one suffix array.
 PIECE, BLOCK = 1 << 20, 1 << 18
-#: Stands between contexts; no byte of a UTF-8 text has this value.
-BORDER = b"\xff"
+#: What follows an anchor is sorted by slices of so many bytes.
+SLICE = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _MANY = 1 << 62
-_SIZE_BITS = 8
+#: A run is packed as its first position, how far on its anchor starts, and its number of windows.
+_BYTE, _POSITION = 8, 16
+_MASK = (1 << _BYTE) - 1
 
 
 @cache
@@ -60,11 +62,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First position, number of windows, anchor hash and context hash of every run of ``data``."""
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed place, anchor hash and context hash of every run of ``data``."""
     found = [_piece_runs(data[at : at + PIECE + LENGTH - 1], at) for at in range(0, len(data) - LENGTH + 1, PIECE)]
-    kinds = (np.int64, np.int64, np.uint64, np.uint64)
-    return tuple(np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip(kinds, zip(*found) if found else [()] * 4, strict=True))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 
 
 def _piece_runs(data: bytes, at: int) -> tuple[np.ndarray, ...]:
@@ -86,7 +87,8 @@ def _piece_runs(data: bytes, at: int) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
     counts = np.diff(np.append(starts, len(anchors)))
     contexts = (sums[starts + counts - 1 + LENGTH] - sums[starts]) * inverse[starts]
-    return starts + at, counts, grams[anchors[starts]], _mixed(contexts ^ counts.astype(np.uint64))
+    places = ((starts + at) << _POSITION) | ((anchors[starts] - starts) << _BYTE) | counts
+    return places, grams[anchors[starts]].view(np.int64), _mixed(contexts ^ counts.astype(np.uint64)).view(np.int64)
 
 
 def _all_runs(texts: DataFrame) -> DataFrame:
@@ -97,9 +99,9 @@ def _all_runs(texts: DataFrame) -> DataFrame:
             keys, which, copies = np.unique(batch.column(0).to_numpy(), return_index=True, return_counts=True)
             out = [[np.zeros(0, np.int64)] for _ in range(4)]
             for key, at, number in zip(keys, which, copies, strict=True):
-                starts, counts, anchors, contexts = runs(batch.column(1)[int(at)].as_py())
-                packed = (starts << _SIZE_BITS) | counts | (_MANY if number > 1 else 0)
-                for column, values in zip(out, (anchors.view(np.int64), contexts.view(np.int64), np.full(len(starts), key), packed), strict=True):
+                places, anchors, contexts = runs(batch.column(1)[int(at)].as_py())
+                places = places | (_MANY if number > 1 else 0)
+                for column, values in zip(out, (anchors, contexts, np.full(len(places), key), places), strict=True):
                     column.append(values)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in out], ["anchor", "context", "key", "at"])
 
@@ -145,24 +147,51 @@ def _judged(rows: list[np.ndarray], first: int, last: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "at", "anchor", "whole", "sorted"])
 
 
-def repeated_windows(contexts: list[bytes], counts: list[int]) -> list[np.ndarray]:
-    """For each context, which of its first ``counts`` windows stand elsewhere in the contexts."""
-    joined = BORDER.join(contexts) + BORDER
-    data, order = np.frombuffer(joined, np.uint8), np.array(suffix_array(joined), np.int64)
-    starts = np.cumsum([0, *(len(context) + 1 for context in contexts)])
-    is_window = np.zeros(len(joined), bool)
-    for start, count in zip(starts, counts, strict=False):
-        is_window[start : start + count] = True
-    # Only windows can equal windows: from anywhere else a border comes too early.
-    order = order[is_window[order]]
-    repeated = np.zeros(len(joined), bool)
+def _symbols(rows: list[dict]) -> tuple[list[int], list[int]]:
+    """All contexts as one sequence of symbols, and where each begins.
+
+    Equal windows have equal anchors at equal distance.  So each byte before
+    the anchor is a symbol, the anchor is one, and what follows it is cut
+    into slices numbered in their own order, which keeps the suffixes'
+    order among windows with the same anchor.
+    """
+    cut = []
+    for row in rows:
+        context, anchor = row["context"], row["at"] >> _BYTE & _MASK
+        tail = range(anchor + GRAM, len(context), SLICE)
+        cut.append((context[:anchor], row["anchor"], [context[at : at + SLICE] for at in tail]))
+    slices = {piece: 256 + at for at, piece in enumerate(sorted({piece for *_, tail in cut for piece in tail}))}
+    anchors = {anchor: 256 + len(slices) + at for at, anchor in enumerate({anchor for _, anchor, _ in cut})}
+    border = 256 + len(slices) + len(anchors)
+    symbols: list[int] = []
+    starts = []
+    for head, anchor, tail in cut:
+        starts.append(len(symbols))
+        symbols += [*head, anchors[anchor], *map(slices.__getitem__, tail), border]
+    return symbols, starts
+
+
+def repeated_windows(rows: list[dict]) -> list[np.ndarray]:
+    """For each context, which of its windows stand in others too, or twice in itself."""
+    symbols, starts = _symbols(rows)
+    counts = [row["at"] & _MASK for row in rows]
+    data = np.frombuffer(b"".join(row["context"] for row in rows), np.uint8)
+    offsets = np.cumsum([0, *(len(row["context"]) for row in rows)])
+    # The byte position of the window that begins with a symbol, if any.
+    window_at = np.full(len(symbols), -1)
+    for start, offset, count in zip(starts, offsets, counts, strict=False):
+        window_at[start : start + count] = np.arange(offset, offset + count)
+    order = window_at[np.array(suffix_array(symbols), np.int64)]
+    order = order[order >= 0]
+    repeated = np.zeros(len(data), bool)
     windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
     for at in range(0, len(order) - 1, 1 << 16):
-        upper, lower = order[at : at + (1 << 16)], order[at + 1 : at + 1 + (1 << 16)]
-        equal = (windows[upper[: len(lower)]] == windows[lower]).all(axis=1)
-        repeated[upper[: len(lower)][equal]] = True
+        lower = order[at + 1 : at + 1 + (1 << 16)]
+        upper = order[at : at + len(lower)]
+        equal = (windows[upper] == windows[lower]).all(axis=1)
+        repeated[upper[equal]] = True
         repeated[lower[equal]] = True
-    return [repeated[start : start + count] for start, count in zip(starts, counts, strict=False)]
+    return [repeated[offset : offset + count] for offset, count in zip(offsets, counts, strict=False)]
 
 
 _SPAN_ROWS = "key bigint, first bigint, last bigint, window bigint"
@@ -197,11 +226,10 @@ def _sorted_contexts(contexts: DataFrame, block_bytes: int) -> DataFrame:
 
 def _searched(block: list[dict], over: set[int], split: int | None) -> pa.RecordBatch:
     """``over`` and ``split``: anchors that go on in the next block, or began in the one before."""
-    counts = [row["at"] & ((1 << _SIZE_BITS) - 1) for row in block]
     found: list[tuple[int, int, int, int | None]] = []
     hashes: set[int] = set()
-    for row, repeated in zip(block, repeated_windows([row["context"] for row in block], counts), strict=True):
-        start = row["at"] >> _SIZE_BITS
+    for row, repeated in zip(block, repeated_windows(block), strict=True):
+        start = row["at"] >> _POSITION
         edges = np.flatnonzero(np.diff(np.concatenate(([0], repeated.view(np.int8), [0]))))
         found += [(row["key"], start + int(a), start + int(b) - 1 + LENGTH, None) for a, b in zip(edges[::2], edges[1::2], strict=True)]
         if row["anchor"] in over or row["anchor"] == split:
@@ -221,7 +249,7 @@ _RUN = "struct<at:bigint,anchor:bigint,whole:boolean,sorted:boolean>"
 def _contexts(held: DataFrame) -> DataFrame:
     """(anchor, key, at, context) of the runs that take part in a suffix array."""
     run = F.col("run")
-    first, count = F.shiftright(run["at"], _SIZE_BITS), run["at"].bitwiseAND(F.lit((1 << _SIZE_BITS) - 1))
+    first, count = F.shiftright(run["at"], _POSITION), run["at"].bitwiseAND(F.lit(_MASK))
     rows = held.select("key", "data", F.explode(F.filter("runs", lambda run: run["sorted"])).alias("run"))
     context = F.substr("data", (first + 1).cast("int"), (count + LENGTH - 1).cast("int"))
     return rows.select(run["anchor"].alias("anchor"), "key", run["at"].alias("at"), context.alias("context"))
@@ -232,8 +260,8 @@ def _cut(_, rows: list[dict]) -> list[dict]:
     out = []
     for row in rows:
         data, kept, removed, pieces, at = row["data"], [], 0, 0, 0
-        spans = [(run["at"] >> _SIZE_BITS, run["at"]) for run in row["runs"] if run["whole"]]
-        spans = [(first, first + (packed & ((1 << _SIZE_BITS) - 1)) - 1 + LENGTH) for first, packed in spans]
+        whole = [run["at"] for run in row["runs"] if run["whole"]]
+        spans = [(run >> _POSITION, (run >> _POSITION) + (run & _MASK) - 1 + LENGTH) for run in whole]
         spans += [(span["first"], span["last"]) for span in row["spans"] or ()]
         end = -1
         for first, last in sorted(spans):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def suffix_array(symbols: bytes) -> list[int]:
+
+def suffix_array(symbols: Sequence[int]) -> list[int]:
     """The starts of all suffixes of ``symbols`` in lexicographic order.
 
     First, suffixes are grouped by their Lyndon prefix, the part up to the
@@ -21,19 +23,34 @@ def suffix_array(symbols: bytes) -> list[int]:
     for at, suffix in enumerate(order):
         place[suffix] = at
     # A group is named by the place of its first suffix; ends holds where it stops.
-    group, ends = [0] * size, {}
+    group, ends = [0] * size, [0] * size
     first = 0
     for at, suffix in enumerate(order):
         if symbols[suffix] != symbols[order[first]]:
             ends[first] = at
             first = at
         group[suffix] = first
-    ends[first] = size
+    if size:
+        ends[first] = size
     before = [-1] * size
     top = size
     while top > 0:
-        own = group[order[top - 1]]
-        members = sorted(order[own:top]) if top - own > 1 else order[own:top]
+        suffix = order[top - 1]
+        own = group[suffix]
+        if top - own == 1:
+            # Most groups hold one suffix, and so move one at most.
+            top = own
+            at = suffix - 1
+            while at >= 0 and group[at] >= own:
+                at = before[at]
+            before[suffix] = at
+            if at >= 0 and (end := ends[old := group[at]] - 1) > old:
+                slot, last = place[at], order[end]
+                order[slot], order[end] = last, at
+                place[last], place[at] = slot, end
+                ends[old], ends[end], group[at] = end, end + 1, end
+            continue
+        members = sorted(order[own:top])
         counts: dict[int, int] = {}
         for suffix in members:
             at = suffix - 1
@@ -77,7 +94,7 @@ def suffix_array(symbols: bytes) -> list[int]:
 
 def _in_order(group: list[int], before: list[int], size: int) -> list[int]:
     """Sort within the groups: suffixes follow the order of what comes after their Lyndon prefixes."""
-    result, free, placed = [-1] * size, {}, bytearray(size)
+    result, free, placed = [-1] * size, list(range(size)), bytearray(size)
     following = size
     for at in range(-1, size):
         if at >= 0:
@@ -85,7 +102,7 @@ def _in_order(group: list[int], before: list[int], size: int) -> list[int]:
         suffix = following - 1
         while suffix >= 0 and not placed[suffix]:
             own = group[suffix]
-            slot = free.get(own, own)
+            slot = free[own]
             free[own] = slot + 1
             result[slot] = suffix
             placed[suffix] = 1
