@@ -7,7 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from eventlake.plans import consolidation, ingest_reports, message_reports, schema_reports, staged_ingest
+from eventlake.plans import consolidation, consolidation_job, ingest_reports, message_reports, schema_reports, staged_ingest
 from model import NUMERIC, Model, infer, iso_instant, kind_of, parse_object, present_cells, staged_run, status_of, widen
 
 
@@ -156,7 +156,7 @@ def test_consolidation(spark, sf001, m):
         exp[name] = (target, idle, "merged", len(facts) - dead, dead)
     got = {
         r.staging_table: (r.target_table, r.idle_seconds, r.action, r.rows_moved, r.rows_dead_lettered)
-        for r in consolidation.consolidate_staging(spark, sf001).collect()
+        for r in consolidation_job.consolidate_staging(spark, sf001).collect()
     }
     assert got == exp
 
