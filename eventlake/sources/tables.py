@@ -1,4 +1,4 @@
-"""Readers for the event warehouse's tables, each under a fixed schema.
+"""Readers for the event warehouse's tables, each under a fixed schema, and the writer of partitioned ones.
 
 Reading with a declared schema (rather than inferring) keeps every job's plan
 stable when files of different ages sit side by side, and lets Parquet prune
@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` in partitions by ``column``, replacing only those partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def normalize_field_types(fields: DataFrame) -> DataFrame:
     """Map short type codes to warehouse type names; other types pass unchanged."""
     col = F.col("field_type")

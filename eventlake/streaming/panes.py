@@ -1,69 +1,101 @@
 """Early and on-time panes of drifted messages, as the evolution step consumes them.
 
-Each micro-batch (triggered every second in production) emits, for every
-10-second window it touched, one pane holding only the drifted messages
-that arrived since the previous pane (discarding mode): their count and
-the new key paths they carry.  A pane is ``early`` while its window is
-still open at the time of firing and ``on_time`` once the watermark (the
-largest publish time seen so far) has passed the window's end.
+The drifted messages of a 10-second window and event type form a group.
+Its ``early`` pane fires one second after its first message was published
+and holds the messages up to then; its ``on_time`` pane fires at the
+window's end and holds only those that came after.  A pane without
+messages is not emitted.
+
+The stream stores each drifted message once, with the batch that brought
+it, and the largest publish time of every batch.  Both outlive a restart:
+a message delivered again counts once, and one whose window had ended
+before its batch is late and dropped.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.conformance import conformance, drop_lookup
-from eventlake.operators.conformance import unknown_key_paths
+from eventlake.operators.conformance import conformance, drop_lookup, unknown_key_paths
+from eventlake.operators.messages import (
+    UNKNOWN_FIELD,
+    decode_payload,
+    distinct_messages,
+    extract_event_type,
+    usable,
+    with_cells,
+)
 from eventlake.sources.paths import path_exists
-from eventlake.operators.messages import UNKNOWN_FIELD, decode_payload, distinct_messages, extract_event_type, usable, with_cells
+from eventlake.sources.tables import overwrite_partitions
 
-PANE_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, pane string, fired_after timestamp, n_messages bigint, new_fields array<string>"
+DRIFTED = (
+    "message_id string, event_type string, publish_ts timestamp, window_start timestamp, window_end timestamp, "
+    "new_fields array<string>, batch_id bigint"
+)
+MARKS = "publish_ts timestamp, batch_id bigint"
+GROUP = ["window_start", "window_end", "event_type"]
 
 
-def pane_rows(batch: DataFrame, fields: DataFrame, fired_after, width: str) -> DataFrame:
-    """Panes for one micro-batch of envelopes; ``fired_after`` is the watermark at firing."""
+def drifted_messages(batch: DataFrame, fields: DataFrame, width: str) -> DataFrame:
+    """The distinct messages of ``batch`` with unknown fields, the paths of those fields, and their window."""
     frame = with_cells(decode_payload(extract_event_type(distinct_messages(batch), fields)))
-    checked = conformance(usable(frame), fields).filter(F.col("status") == UNKNOWN_FIELD)
+    checked = conformance(usable(frame), fields).where(F.col("status") == UNKNOWN_FIELD)
     checked = checked.withColumn("new_fields", unknown_key_paths(F.col("top"), F.col("sub")))
-    checked = drop_lookup(checked).withColumn("w", F.window("publish_ts", width))
-    fired = F.lit(fired_after).cast("timestamp")
-    groups = checked.groupBy("w", "event_type").agg(F.count(F.lit(1)).alias("n_messages"), F.collect_set("new_fields").alias("_s"))
-    pane = F.when(F.col("w.end") <= fired, F.lit("on_time")).otherwise(F.lit("early"))
-    return groups.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "event_type",
-        pane.alias("pane"),
-        fired.alias("fired_after"),
-        "n_messages",
-        F.array_sort(F.array_distinct(F.flatten("_s"))).alias("new_fields"),
+    span = F.window("publish_ts", width)
+    checked = drop_lookup(checked).withColumn("window_start", span["start"]).withColumn("window_end", span["end"])
+    return checked.select("message_id", "event_type", "publish_ts", "window_start", "window_end", "new_fields")
+
+
+def panes(drifted: DataFrame, delay: str = "1 second") -> DataFrame:
+    """The panes of all groups in ``drifted``; ``fired_at`` is the publish time at which each fires."""
+    firsts = drifted.groupBy(*GROUP).agg(F.min("publish_ts").alias("first"))
+    early_until = F.least(F.col("first") + F.expr(f"INTERVAL {delay}"), F.col("window_end"))
+    rows = drifted.join(firsts, GROUP).withColumn("early_until", early_until)
+    early = F.col("publish_ts") <= F.col("early_until")
+    rows = rows.withColumn("pane", F.when(early, F.lit("early")).otherwise(F.lit("on_time")))
+    rows = rows.withColumn("fired_at", F.when(early, F.col("early_until")).otherwise(F.col("window_end")))
+    return rows.groupBy(*GROUP, "pane", "fired_at").agg(
+        F.count("*").alias("n_messages"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("new_fields")))).alias("new_fields")
     )
 
 
-def early_panes(stream: DataFrame, fields: DataFrame, folder: str, width: str = "10 seconds", trigger_seconds: int | None = None) -> DataFrame:
-    """Run the pane emitter over ``stream``; returns every pane written (with ``batch_id``)."""
+def _watermark(spark: SparkSession, marks: str, batch_id: int) -> datetime | None:
+    """The largest publish time of all batches before ``batch_id``."""
+    if not path_exists(spark, marks):
+        return None
+    return spark.read.schema(MARKS).parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("publish_ts")).first()[0]
+
+
+def early_panes(
+    stream: DataFrame, fields: DataFrame, folder: str, width: str = "10 seconds", trigger_seconds: int | None = None
+) -> DataFrame:
+    """Collect drifted messages from ``stream`` under ``folder``; returns the panes of everything collected there."""
     spark = stream.sparkSession
-    out = os.path.join(folder, "panes")
-    state = {"watermark": None}
+    stored, marks = os.path.join(folder, "drifted"), os.path.join(folder, "marks")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_max = batch.agg(F.max("publish_ts")).collect()[0][0]
-        if batch_max is not None and (state["watermark"] is None or batch_max > state["watermark"]):
-            state["watermark"] = batch_max
-        rows = pane_rows(batch, fields, state["watermark"], width)
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        rows, before = drifted_messages(batch, fields, width), _watermark(spark, marks, batch_id)
+        if before is not None:
+            rows = rows.where(F.col("window_end") > F.lit(before))
+            if path_exists(spark, stored):
+                # Only windows that are still open can hold a message delivered again.
+                known = spark.read.schema(DRIFTED).parquet(stored)
+                known = known.where((F.col("batch_id") < batch_id) & (F.col("window_end") > F.lit(before)))
+                rows = rows.join(known.select("message_id"), "message_id", "left_anti")
+        overwrite_partitions(rows.select("*", number), stored, "batch_id")
+        overwrite_partitions(batch.agg(F.max("publish_ts").alias("publish_ts")).select("*", number), marks, "batch_id")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(folder, "checkpoint"))
     if trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], PANE_SCHEMA + ", batch_id bigint")
-    return spark.read.parquet(out)
+    writer.start().awaitTermination()
+    if not path_exists(spark, stored):
+        return panes(spark.createDataFrame([], DRIFTED))
+    return panes(spark.read.schema(DRIFTED).parquet(stored))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import checkpoint_root
 from eventlake.sources.paths import path_exists
+from eventlake.sources.tables import overwrite_partitions
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -47,13 +48,7 @@ def run_append(stream: DataFrame, folder: str, output_mode: str = "append") -> D
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each batch owns its partition, so a replayed batch overwrites instead of duplicating.
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out)
-        )
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, "batch_id")
 
     query = (
         stream.writeStream.outputMode(output_mode)
