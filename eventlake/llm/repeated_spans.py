@@ -109,7 +109,7 @@ def _all_runs(texts: DataFrame) -> DataFrame:
 
 
 def _shared_runs(found: DataFrame) -> DataFrame:
-    """(key, at, anchor, whole, sorted): runs whose anchor stands elsewhere too, each once.
+    """(key, at, anchor, whole, sorted): runs whose anchor stands elsewhere too; one of a copied text may come twice.
 
     ``whole`` runs repeat in full; ``sorted`` ones take part in a suffix array.
     """
@@ -142,7 +142,8 @@ def _judged(rows: list[np.ndarray], first: int, last: int) -> pa.RecordBatch:
     whole = beside(same_context) | (at & _MANY > 0)
     other_context = beside(same_anchor & ~same_context)
     new = ~np.concatenate((edge, same_place)) if len(anchor) else edge[:0]
-    use = np.flatnonzero(((whole | other_context) & new)[first:last]) + first
+    # Copies of a text found apart repeat its rows; the one beside another context brings the context to the suffix array.
+    use = np.flatnonzero(((whole & new) | other_context)[first:last]) + first
     columns = [key[use], at[use] & ~_MANY, anchor[use], whole[use], other_context[use]]
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "at", "anchor", "whole", "sorted"])
 

@@ -146,6 +146,17 @@ def test_cut_texts(docs, block_bytes):
     assert {row.text.encode(): (bytes(row.kept), row.n_removed, row.n_spans) for row in found} == expected
 
 
+def test_cut_texts_with_copies_in_several_partitions(spark):
+    """Made-up texts, each in three partitions, and others that share only a part of one; hashes order them either way."""
+    copied = [made_up_text(1000 + seed, 120) for seed in range(40)]
+    sharers = [f"{made_up_text(2000 + at, 15)}{text[150:450]}{made_up_text(3000 + at, 15)}" for at, text in enumerate(copied)]
+    texts = [*copied * 3, *sharers]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(text,) for text in texts], 4), "text string")
+    expected = plainly_cut([text.encode() for text in texts])
+    found = docs.select(text_key("text").alias("key"), "text").distinct().join(cut_texts(docs), "key").collect()
+    assert {row.text.encode(): (bytes(row.kept), row.n_removed, row.n_spans) for row in found} == expected
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(empty).count() == near_duplicates(empty).count() == cut_texts(empty).count() == 0
