@@ -11,7 +11,7 @@ Four plain phrases are always reported, whatever overlaps them.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -78,7 +78,8 @@ FAMILIES: tuple[tuple[str, str, str], ...] = (
     ("(?:2|two) clause bsd licen[cs]e", "bsd-2-clause", ""),
     ("(?:3|three) clause bsd licen[cs]e", "bsd-3-clause", ""),
     ("(?:4|four) clause bsd licen[cs]e", "bsd-4-clause", ""),
-    ("(?:simplified|freebsd) (?:bsd )?licen[cs]e", "bsd-2-clause", ""),
+    ("simplified (?:bsd )?licen[cs]e", "bsd-2-clause", ""),
+    ("freebsd (?:bsd )?licen[cs]e", "bsd-2-clause", ""),
     ("(?:new|modified|revised) bsd licen[cs]e", "bsd-3-clause", ""),
     ("bsd licen[cs]e", "bsd", ""),
 )
@@ -129,10 +130,28 @@ class Detection(NamedTuple):
     priority: int
 
 
+#: A choice in a pattern: a group without inner groups, a set of letters or one character, the last only if optional.
+_CHOICE = re.compile(r"\(\?:([^()]*)\)(\??)|\[([a-z]+)\]|([a-z0-9 ])(\?)")
+
+
+def _wordings(words: str) -> Iterator[str]:
+    """Every wording that a pattern without lookaheads allows; a free stretch stays as it is written."""
+    choice = _CHOICE.search(words)
+    if not choice:
+        yield words
+        return
+    group, group_optional, letters, character, optional = choice.groups()
+    options = group.split("|") if group is not None else [*(letters or character)]
+    for option in [*options, ""] if group_optional or optional else options:
+        yield from _wordings(words[: choice.start()] + option + words[choice.end() :])
+
+
 def _rule(label: str, priority: int, words: str) -> Rule:
-    plain = re.sub(r"\(\?:[^()]*(?:\([^()]*\)[^()]*)*\)\??|\S*[\[?.\\]\S*", " ", words)
+    """Its keywords are the words that all wordings have in common."""
+    plain = re.sub(r"\(\?!(?:[^()]|\([^()]*\))*\)", "", words)
+    keywords = frozenset.intersection(*(frozenset(wording.encode().split()) for wording in _wordings(plain)))
     pattern = re.compile(rf"(?<= ){words}(?= )".encode())
-    return Rule(label, priority, frozenset(plain.encode().split()), pattern)
+    return Rule(label, priority, keywords - {b".{1,80}"}, pattern)
 
 
 @cache

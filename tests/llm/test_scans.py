@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 import sentencepiece
 from eventlake.llm.decontamination import benchmark_hits
-from eventlake.llm.license_scan import BASE_PHRASES, license_scanner, scan
+from eventlake.llm.license_scan import BASE_PHRASES, license_scanner, rules, scan
 from eventlake.llm.page_text import extract_pages, main_texts
 from eventlake.llm.piece_encoding import PieceVocabulary, piece_decoder, piece_encoder
 from eventlake.llm.queries import MODEL_FILE, table
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -73,10 +73,29 @@ def test_license_labels():
         "CC BY-SA 4.0": ["cc-by", "cc-by-sa-4.0"],
         "3-Clause BSD License": ["bsd-3-clause"],
         "mitigate the license": [],
+        "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd-4.0"],
+        "CC BY-SA": ["cc-by", "cc-by-sa"],
+        "CC BY-NC": ["cc-by", "cc-by-nc"],
+        "CC0": ["cc0"],
+        "CeCILL licence": ["cecill"],
+        "GNU Lesser General Public License v2.1": ["lgpl-2.1"],
+        "FreeBSD license": ["bsd-2-clause"],
     }
     assert {text: scan(text)["labels"] for text in cases} == cases
 
 
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(data=st.data())
+@pytest.mark.parametrize("rule", rules(), ids=lambda rule: rule.label)
+def test_license_keywords_stand_in_every_match(rule, data):
+    words = rule.pattern.pattern.decode().removeprefix("(?<= )").removesuffix("(?= )")
+    text = data.draw(st.from_regex(words, fullmatch=True, alphabet="abcdefghijklmnopqrstuvwxyz0123456789 "))
+    assert rule.pattern.search(f" {text} ".encode())
+    assert rule.keywords
+    assert rule.keywords <= set(text.encode().split())
+
+
 def test_license_base_phrases(spark):
     texts = ["The MIT License. MIT-license", "CC BY CC BY", "cc by", "xmit license", None, "", "apache license" * 2, "Apache License " * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
