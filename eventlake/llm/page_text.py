@@ -7,8 +7,11 @@ inside an article or main element is the page's own even where another
 page copies it, so it is never cut; text inside menus, footers, forms,
 adverts and the like is left out even on a host's only page.
 
-Pages are dealt out by host and page together, so a host of any size is
-spread over many tasks, each of which sorts bounded blocks of pages.
+Only words outside the articles are compared, equal streams once.  They are
+dealt out by host and stream together, so a host of any size is spread over
+many tasks, each of which sorts bounded blocks of streams.  Where a host may
+have more than one block, the distinct runs of its blocks are compared by
+64-bit hashes as well, so the result does not depend on the blocks.
 """
 
 from __future__ import annotations
@@ -22,13 +25,18 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from eventlake.llm.columns import batch_function
+from eventlake.llm.components import checkpointed
 from eventlake.llm.suffixes import suffix_ranks
 
 #: A repeated run has at least this many words.
 RUN_WORDS = 8
-#: Pages, and characters of their HTML, that are sorted together at most.
-BLOCK_PAGES, BLOCK_CHARS = 2000, 16 << 20
+#: Streams, and bytes of them, that are sorted together at most.
+BLOCK_PAGES, BLOCK_BYTES = 2000, 16 << 20
+#: A run's hash is the sum of its words' hashes times these.
+_FACTORS = [pow(0x9E3779B97F4A7C15, at + 1, 1 << 64) for at in range(RUN_WORDS)]
 
 CONTENT = {"article", "main"}
 LEFT_OUT = {
@@ -101,8 +109,8 @@ def page_words(html: str | None) -> list[tuple[bool, list[str]]]:
     return [(content, words) for content, data in joined if (words := "".join(data).split())]
 
 
-def repeated_words(streams: list[list[str]]) -> list[np.ndarray]:
-    """For each page's stream, which of its words lie in a run that another, different stream has too."""
+def repeated_starts(streams: list[list[str]]) -> list[np.ndarray]:
+    """For each page's stream, where runs start that another, different stream has too."""
     numbers: dict[str, int] = {}
     distinct: dict[tuple[str, ...], int] = {}
     owners = [distinct.setdefault(tuple(stream), len(distinct)) for stream in streams]
@@ -116,70 +124,147 @@ def repeated_words(streams: list[list[str]]) -> list[np.ndarray]:
     lowest, highest = np.full(len(ranks), len(distinct)), np.full(len(ranks), -1)
     np.minimum.at(lowest, ranks, owner_at)
     np.maximum.at(highest, ranks, owner_at)
-    starts = np.flatnonzero(lowest[ranks] < highest[ranks])
-    edges = np.zeros(len(ranks) + RUN_WORDS + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + RUN_WORDS, -1)
-    covered = np.split(np.cumsum(edges)[: len(ranks)] > 0, np.cumsum([len(stream) + 1 for stream in distinct])[:-1])
-    return [covered[owner][:-1] for owner in owners]
+    repeated = np.split(lowest[ranks] < highest[ranks], np.cumsum([len(stream) + 1 for stream in distinct])[:-1])
+    return [np.flatnonzero(repeated[owner]) for owner in owners]
+
+
+def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
+    """The words (first, and the one after the last) that runs from the ascending ``starts`` cover."""
+    if not len(starts):
+        return []
+    breaks = np.flatnonzero(np.diff(starts) > RUN_WORDS)
+    return list(zip(starts[np.append(0, breaks + 1)].tolist(), (starts[np.append(breaks, -1)] + RUN_WORDS).tolist(), strict=True))
+
+
+def _without(page: list[tuple[bool, list[str]]], spans: list[tuple[int, int]]) -> str:
+    """The text of a page without the given spans of its stream."""
+    covered = np.zeros(sum(len(words) for content, words in page if not content), bool)
+    for first, last in spans:
+        covered[first:last] = True
+    kept, at = [], 0
+    for content, words in page:
+        if content:
+            kept += words
+        else:
+            kept += [word for word, repeated in zip(words, covered[at : at + len(words)], strict=True) if not repeated]
+            at += len(words)
+    return " ".join(kept)
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
     """The main texts of pages of one host."""
     runs = [page_words(html) for html in pages]
     streams = [[word for content, words in page if not content for word in words] for page in runs]
-    out = []
-    for page, covered in zip(runs, repeated_words(streams) if any(streams) else [None] * len(runs), strict=True):
-        kept, at = [], 0
-        for content, words in page:
-            if content:
-                kept += words
-            else:
-                kept += [word for word, repeated in zip(words, covered[at : at + len(words)], strict=True) if not repeated]
-                at += len(words)
-        out.append(" ".join(kept))
-    return out
-
-
-def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    return [_without(page, _spans(starts)) for page, starts in zip(runs, repeated_starts(streams), strict=True)]
+
+
+_PARTS = pa.list_(pa.struct([("content", pa.bool_()), ("words", pa.string())]))
+
+
+def _parts(_, pages: list[str | None]) -> list[list[dict]]:
+    return [[{"content": content, "words": " ".join(words)} for content, words in page_words(html)] for html in pages]
+
+
+def _cut(_, rows: list[dict | None]) -> list[str | None]:
+    return [
+        row and _without(
+            [(part["content"], part["words"].split(" ")) for part in row["parts"]],
+            [(span["first"], span["last"]) for span in row["spans"]],
+        )
+        for row in rows
+    ]
+
+
+def extract_pages(
+    pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", block_pages: int = BLOCK_PAGES
+) -> DataFrame:
     """(page_id, url, text), one row per row of ``pages``; the text is empty where a page has none.
 
     Words are joined by single spaces, character references decoded.  Pages
-    without a URL or host are compared with each other.
+    without a URL or host are compared with each other.  ``block_pages``
+    bounds how many streams are sorted together.
     """
+    spark = pages.sparkSession
+    read = batch_function(spark, None, _parts, "array<struct<content:boolean,words:string>>", _PARTS)
+    cut = batch_function(spark, None, _cut, "string", pa.string())
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    rows = pages.select(
-        host.alias("host"), F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html")
-    )
-    spread = F.xxhash64("page_id", "url")
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(partitions, "host", spread).sortWithinPartitions("host", spread)
-    schema = rows.select("page_id", "url", F.lit("").alias("text")).schema
+    rows = pages.select(host.alias("host"), F.col(page_id).alias("page_id"), F.col(url).alias("url"), read(html).alias("parts"))
+    stream = F.array_join(F.filter("parts", lambda part: ~part["content"])["words"], " ")
+    streams = rows.select("host", stream.alias("stream")).where("stream <> ''").select("host", F.xxhash64("stream").alias("key"), "stream")
+    spans = _repeated_spans(streams.dropDuplicates(["host", "key"]), block_pages)
+    # Pages without a stream have no spans; a key of their own spreads them.
+    key = F.when(stream != "", F.xxhash64(stream)).otherwise(F.xxhash64("page_id", "url", F.lit("page")))
+    found = rows.withColumn("key", key).join(spans, ["host", "key"], "left")
+    shorter = cut(F.when(F.col("spans").isNotNull(), F.struct("parts", "spans")))
+    return found.select("page_id", "url", F.coalesce(shorter, F.array_join(F.col("parts")["words"], " ")).alias("text"))
+
+
+def _repeated_spans(streams: DataFrame, block_pages: int) -> DataFrame:
+    """(host, key, spans) of the distinct ``streams`` (host, key, stream) that share runs with others of their host."""
+    partitions = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = streams.repartitionByRange(partitions, "host", "key").sortWithinPartitions("host", "key")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, complete in _host_blocks(batches, block_pages):
+            yield _searched(rows, complete)
+
+    found = checkpointed(ordered.mapInArrow(search, "host string, key bigint, first bigint, last bigint, run bigint"))
+    runs = found.where("run is not null")
+    # A stream is in one block only, so a run with two keys stands in different streams of different blocks.
+    twice = runs.groupBy("host", "run").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    spans = found.where("run is null").unionByName(runs.join(twice.select("host", "run"), ["host", "run"]).select(*found.columns))
+    return spans.groupBy("host", "key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _host_blocks(batches):
-            texts = pa.array(main_texts(rows.column("html").to_pylist()), pa.string())
-            yield pa.RecordBatch.from_arrays([rows.column("page_id"), rows.column("url"), texts], ["page_id", "url", "text"])
+def _run_hashes(words: list[str]) -> np.ndarray:
+    hashes = np.array([xxh64_intdigest(word) for word in words], np.uint64)
+    size = max(len(words) - RUN_WORDS + 1, 0)
+    return sum((hashes[at : at + size] * np.uint64(factor) for at, factor in enumerate(_FACTORS)), np.zeros(size, np.uint64)).view(np.int64)
 
-    return rows.mapInArrow(extract, schema)
 
+def _searched(rows: pa.RecordBatch, complete: bool) -> pa.RecordBatch:
+    """Repeated spans of one block's streams and, unless it is the ``complete`` host, its runs with their hashes.
 
-def _host_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of batches sorted by host, again in batches that each hold one host's pages and keep the limits."""
+    A run that several of the streams share is given once, any other
+    wherever it stands.
+    """
+    host = rows.column("host")[0].as_py()
+    streams = [stream.split(" ") for stream in rows.column("stream").to_pylist()]
+    found: list[tuple[int, int, int, int | None]] = []
+    shared: set[int] = set()
+    for key, stream, starts in zip(rows.column("key").to_pylist(), streams, repeated_starts(streams), strict=True):
+        found += [(key, first, last, None) for first, last in _spans(starts)]
+        if not complete:
+            repeated = set(starts.tolist())
+            for at, run in enumerate(_run_hashes(stream).tolist()):
+                if at not in repeated or run not in shared:
+                    found.append((key, at, at + RUN_WORDS, run))
+                if at in repeated:
+                    shared.add(run)
+    columns = [pa.array(column, pa.int64()) for column in list(zip(*found, strict=True)) or [()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array([host] * len(found), pa.string()), *columns], ["host", "key", "first", "last", "run"])
+
+
+def _host_blocks(batches: Iterator[pa.RecordBatch], block_pages: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """The rows of batches sorted by host, in blocks that each hold one host's streams and keep the limits.
+
+    With each comes whether it surely has all streams of its host: other
+    hosts stand before and after it.
+    """
     waiting: list[pa.RecordBatch] = []
-    host, pages, chars = None, 0, 0
+    host, pages, size, begun = None, 0, 0, False
     for batch in batches:
         hosts = batch.column("host").to_pylist()
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column("html")), 0).to_pylist()
+        sizes = pa.compute.binary_length(batch.column("stream")).to_pylist()
         start = 0
-        for at, (name, size) in enumerate(zip(hosts, sizes, strict=True)):
-            if pages and (name != host or pages >= BLOCK_PAGES or chars + size > BLOCK_CHARS):
-                yield _joined([*waiting, batch.slice(start, at - start)])
-                waiting, start, pages, chars = [], at, 0, 0
-            host, pages, chars = name, pages + 1, chars + size
+        for at, (name, more) in enumerate(zip(hosts, sizes, strict=True)):
+            if pages and (name != host or pages >= block_pages or size + more > BLOCK_BYTES):
+                yield _joined([*waiting, batch.slice(start, at - start)]), begun and name != host
+                waiting, start, pages, size, begun = [], at, 0, 0, name != host
+            host, pages, size = name, pages + 1, size + more
         waiting.append(batch.slice(start))
     if pages:
-        yield _joined(waiting)
+        yield _joined(waiting), False
 
 
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:

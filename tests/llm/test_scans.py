@@ -121,6 +121,19 @@ def test_page_texts_of_a_host():
     assert main_texts([*pages, None, "", "plain text"]) == [*expected, "", "", "plain text"]
 
 
+def test_repeats_of_a_host_are_found_across_blocks(spark):
+    """Made-up pages: each notice stands on two or three of a host's pages, wherever these are sorted."""
+    pages = []
+    for at in range(120):
+        host, notice = ("large", at % 50) if at < 110 else (f"small{at // 2}", at // 2)
+        shared = " ".join(f"notice{notice}word{word}" for word in range(12))
+        pages.append((at, f"http://{host}/{at}", f"<div>own text {at}</div><div>{shared}</div>"))
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for settings in ({}, {"block_pages": 7}):
+        found = {row.page_id: row.text for row in extract_pages(frame, **settings).collect()}
+        assert found == {at: f"own text {at}" for at in range(120)}
+
+
 def test_extract_pages(spark, sf001):
     found = extract_pages(table(spark, sf001, "pages")).collect()
     source = {row.page_id: row for row in table(spark, sf001, "pages").collect()}
