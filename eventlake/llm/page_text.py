@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,12 +51,53 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in a class, id or role that mark an element as no part of the text.
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Names that mark an element as no part of the text, and words that may stand beside one in a class, id or role.
+_NAME = (
+    r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav[^\W_]*|"
+    r"newsletter|notices?|popup|promo[^\W_]*|related|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe)"
 )
+_BESIDE = (
+    r"(?:area|bar|block|bottom|box|buttons?|consent|container|form|global|icons?|inner|items?|links?|lists?|main|outer|page|"
+    r"posts?|primary|secondary|section|site|slot|top|unit|users?|widgets?|wrap|wrapper|\d+)"
+)
+#: A whole class: "user-comments" is left out, "has-sidebar" and "comments-open" tell of a layout or state.
+LEFT_OUT_NAMES = re.compile(rf"(?<!\S)(?:{_BESIDE}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_BESIDE}))*(?!\S)", re.IGNORECASE)
+
+_CELLS = {"td", "th"}
+_ROWS = {"tr", "thead", "tbody", "tfoot"}
+#: Elements whose end tag may be missing: what the start of one closes, and what it does not look beyond.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table"})),
+    **dict.fromkeys(_ROWS, ({"tr"}, {"table"})),
+}
+#: Elements that close an open paragraph, and those that hold paragraphs of their own.
+ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+    "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul",
+}
+PARAGRAPH_SCOPE = {"button", "caption", "object", "table", "td", "template", "th"}
+
+
+class _Named:
+    """An element that its name leaves out, unless it turns out to hold an article or main element."""
+
+    def __init__(self, around: _Named | None):
+        self.around, self.left_out = around, True
+
+
+class _Open(NamedTuple):
+    """An open element: whether it is content, whether its tag leaves it out, and the innermost named one around its text."""
+
+    tag: str
+    content: bool
+    left_out: bool
+    named: _Named | None
+
+
+_OUTSIDE = _Open("", False, False, None)
 
 
 class _Reader(HTMLParser):
@@ -63,18 +105,43 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: (is content, text) in page order; a space stands for every block border.
-        self.runs: list[tuple[bool, str]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        #: (is content, text, innermost named element) in page order; a space stands for every block border.
+        self.found: list[tuple[bool, str, _Named | None]] = []
+        self.open: list[_Open] = []
+
+    @property
+    def runs(self) -> list[tuple[bool, str]]:
+        """(is content, text) in page order."""
+        return [(content, data) for content, data, named in self.found if not (named and named.left_out)]
+
+    def _close(self, tags: set[str], scope: set[str]) -> None:
+        """Close the innermost open element of ``tags``, if none of ``scope`` is open inside it."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at].tag in tags:
+                del self.open[at:]
+            elif self.open[at].tag not in scope:
+                continue
+            break
 
     def handle_starttag(self, tag, attrs):
+        if tag in ENDS_PARAGRAPH:
+            self._close({"p"}, PARAGRAPH_SCOPE)
+        if tag in SIBLINGS:
+            self._close(*SIBLINGS[tag])
         if tag not in INLINE:
             self.handle_data(" ")
         if tag in VOID:
             return
-        _, content, left_out = self.open[-1] if self.open else ("", False, False)
-        named = any(name in ("class", "id", "role") and LEFT_OUT_NAMES.search(value or "") for name, value in attrs)
-        self.open.append((tag, content or tag in CONTENT, left_out or tag in LEFT_OUT or named and tag not in ("html", "body")))
+        _, content, left_out, named = self.open[-1] if self.open else _OUTSIDE
+        if tag in CONTENT:
+            around = named
+            while around and around.left_out:
+                around.left_out, around = False, around.around
+        elif tag not in ("html", "body") and any(
+            name in ("class", "id", "role") and LEFT_OUT_NAMES.search(value or "") for name, value in attrs
+        ):
+            named = _Named(named)
+        self.open.append(_Open(tag, content or tag in CONTENT, left_out or tag in LEFT_OUT, named))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in INLINE:
@@ -83,16 +150,16 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag):
         # An end tag closes what was left open inside its element; one without a start is ignored.
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 del self.open[at:]
                 break
         if tag not in INLINE:
             self.handle_data(" ")
 
     def handle_data(self, data):
-        _, content, left_out = self.open[-1] if self.open else ("", False, False)
+        _, content, left_out, named = self.open[-1] if self.open else _OUTSIDE
         if not left_out:
-            self.runs.append((content, data))
+            self.found.append((content, data, named))
 
 
 def page_words(html: str | None) -> list[tuple[bool, list[str]]]:

@@ -121,6 +121,23 @@ def test_page_texts_of_a_host():
     assert main_texts([*pages, None, "", "plain text"]) == [*expected, "", "", "plain text"]
 
 
+def test_names_and_open_elements_of_a_page():
+    """Made-up pages: what a class says of the layout, or a missing end tag, does not cost a page its text."""
+    cases = {
+        "<div class='content has-sidebar'><p>main text</div>": "main text",
+        "<div class='no-sidebar'>main text</div>": "main text",
+        "<article class='post comments-open'>main text</article>": "main text",
+        "<div class='sidebar'><div class='menu'>a <main>main text</main></div><div class='ads'>no</div></div>": "a main text",
+        "<article class='related'>main <div class='site-footer'>no</div>text</article>": "main text",
+        "<p class='notice'>no<p>main<p>text": "main text",
+        "<p class='notice'><b>no<div>main text</div>": "main text",
+        "<ul><li class='share'>no<ul><li>no</ul>no<li>main<li>text</ul>": "main text",
+        "<table><tr><td class='menu'>no<td>main<tr><td>text</table>": "main text",
+        "<div class='user-comments'>no</div><div id='cookie-banner'>no</div><div role='navigation'>no</div>main text": "main text",
+    }
+    assert {page: main_texts([page])[0] for page in cases} == cases
+
+
 def test_repeats_of_a_host_are_found_across_blocks(spark):
     """Made-up pages: each notice stands on two or three of a host's pages, wherever these are sorted."""
     pages = []
