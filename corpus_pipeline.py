@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.chunk_dedup import exact_duplicates
 from eventlake.llm.decontamination import benchmark_hits
-from eventlake.llm.language_id import UNDETERMINED, fit_language_model, language_predictor
+from eventlake.llm.language_id import fit_language_model, language_predictor
 from eventlake.llm.piece_encoding import piece_decoder, piece_encoder
 from eventlake.llm.queries import MODEL_FILE, table
 from eventlake.llm.simhash import near_duplicates
@@ -27,9 +27,9 @@ ROW, FOUND = "_pipeline_row", "_pipeline_found"
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language: those without any letter go."""
+    """Documents that are in some language, known or not: those without any letter go."""
     found = language_predictor(docs, fit_language_model(docs))("text")
-    return docs.withColumn(FOUND, found).where(F.col(FOUND)["language"] != UNDETERMINED).drop(FOUND)
+    return docs.withColumn(FOUND, found).where(F.col(FOUND)["letters"]).drop(FOUND)
 
 
 def _kept_rows(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:

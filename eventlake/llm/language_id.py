@@ -23,7 +23,7 @@ from eventlake.llm.hashed_ngrams import FollowTheRegularisedLeader, letter_strea
 from eventlake.llm.training import drawn_rows, fitted
 
 SIZES, SLOTS = (1, 2, 3), 1 << 14
-#: Answer for texts without a letter.
+#: Answer for texts without a letter, and for all texts where no language is known.
 UNDETERMINED = "und"
 #: Of the sample, one example in so many is kept for the temperature.
 KEPT_ASIDE = 5
@@ -61,16 +61,20 @@ class LanguageModel:
         self.languages, self.idf, self.weights = languages, idf, weights
 
     def predict(self, texts: list[str | None]) -> list[dict]:
-        """Language and probability of each text; texts without a letter are undetermined with probability 0."""
+        """Language and probability of each text, and whether it has letters.
+
+        Texts without a letter are undetermined with probability 0, and so
+        is every text if the model knows no language.
+        """
         out = []
         for text in texts:
             counts = _counts(text)
             if counts is None or not self.languages:
-                out.append({"language": UNDETERMINED, "score": 0.0})
+                out.append({"language": UNDETERMINED, "score": 0.0, "letters": counts is not None})
                 continue
             at, values = _weighted(counts, self.idf)
             chances = softmax(values @ self.weights[at])
-            out.append({"language": self.languages[int(chances.argmax())], "score": float(chances.max())})
+            out.append({"language": self.languages[int(chances.argmax())], "score": float(chances.max()), "letters": True})
         return out
 
 
@@ -124,6 +128,7 @@ def fit_language_model(
 
 
 def language_predictor(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Column]:
-    """A column function: text to a struct of its likeliest language and the probability of that."""
-    out = pa.struct([("language", pa.string()), ("score", pa.float64())])
-    return batch_function(docs.sparkSession, model, LanguageModel.predict, "struct<language:string,score:double>", out)
+    """A column function: text to a struct of its likeliest language, the probability of that, and whether it has letters."""
+    out = pa.struct([("language", pa.string()), ("score", pa.float64()), ("letters", pa.bool_())])
+    kind = "struct<language:string,score:double,letters:boolean>"
+    return batch_function(docs.sparkSession, model, LanguageModel.predict, kind, out)

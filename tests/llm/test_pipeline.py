@@ -27,6 +27,15 @@ def test_stages_on_made_up_rows(spark, sf001):
     assert docs.where("not decoded_equal").count() == 0
 
 
+def test_documents_without_a_labelled_language_stay(spark, sf001):
+    """Made-up rows, none of them labelled."""
+    docs = table(spark, sf001, "documents").where("length(text) > 400").limit(5).withColumn("lang", F.lit(None).cast("string"))
+    docs = docs.unionByName(docs.limit(1).withColumn("text", F.lit("12 !!")))
+    kept = corpus_pipeline.with_known_language(spark, docs, sf001)
+    assert kept.count() == 5
+    assert kept.where("text = '12 !!'").count() == 0
+
+
 def test_no_documents(spark, sf001):
     docs = table(spark, sf001, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
