@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.centroids import clustered
 from eventlake.llm.chunk_dedup import exact_duplicates
 from eventlake.llm.decontamination import benchmark_hits
 from eventlake.llm.language_id import fit_language_model, language_predictor
@@ -135,3 +136,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole embedding after three rounds, with distances in exact integers."""
+    return clustered(table(spark, tables_dir, "embeddings"), size=64, scale=64, count=16, rounds=3, seed=1)
