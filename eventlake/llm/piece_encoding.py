@@ -5,19 +5,21 @@ fit.  The same result is found here by backtracking: take the longest piece
 that matches (all matches come from one Aho-Corasick pass), accept it only
 if merging it together with the piece before would leave both as they are,
 else try the next shorter one, and remember positions that lead nowhere in
-a bit field so that none is tried twice.  Words repeat, so each task keeps
-the encodings of those it has met.
+a field of flags so that none is tried twice.  Words repeat, so each task keeps
+the encodings of those it has met, up to a fixed number of bytes.
 
 The model file is read once where the job is planned; tasks get its
-vocabulary by broadcast.
+vocabulary by broadcast, and a Python worker holds one however many jobs it
+serves.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,8 +30,12 @@ from eventlake.llm.columns import batch_function
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
-#: Words, and pairs of pieces, that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+#: Bytes of words, and of pairs of pieces, that a worker remembers before it starts afresh; bounds its memory.
+REMEMBERED = 32 << 20
+#: Longer words are not remembered.
+LONGEST_REMEMBERED = 64
+#: What an entry takes in a dictionary, beside key and value.
+ENTRY = 100
 #: Ways to cut a text where no piece reaches across, finest first; the first one that leaves every piece whole is used.
 CUTS = (
     rf"{SPACE}*[^\W_²]+|{SPACE}*(?:[^\w{SPACE}]|[_²])+|{SPACE}+",
@@ -72,8 +78,8 @@ class PieceVocabulary:
         pieces = [(piece.piece, piece.score, piece.type) for piece in model.pieces]
         return cls(pieces, model.trainer_spec.bos_id, model.trainer_spec.eos_id)
 
-    def __getstate__(self) -> dict:
-        return {"pieces": self.pieces, "begin": self.begin, "end": self.end}
+    def __reduce__(self) -> tuple:
+        return _shared_vocabulary, (tuple(self.pieces), self.begin, self.end)
 
     @cached_property
     def scores(self) -> dict[str, float]:
@@ -196,20 +202,22 @@ class PieceVocabulary:
         """The pieces of one part, by backtracking; a character without a piece stands alone."""
         size, compatible, shorter = len(word), self.compatible, self.shorter
         # Matches come by their last character, so the longest from each start is kept.
-        longest = {last - before: piece for last, (before, piece) in self.matcher.iter(word)}
-        open_, parts, at = (1 << (size + 1)) - 1, [], 0
-        piece = longest.get(0, word[:1])
+        longest = [*word, ""]
+        for last, (before, piece) in self.matcher.iter(word):
+            longest[last - before] = piece
+        failed, parts, at = bytearray(size + 1), [], 0
+        piece = longest[0]
         while at < size:
             end = at + len(piece)
-            if open_ >> end & 1 and (compatible[parts[-1], piece] if parts else self.halves.get(piece, True)):
+            if not failed[end] and (compatible[parts[-1], piece] if parts else self.halves.get(piece, True)):
                 parts.append(piece)
                 at = end
-                piece = longest.get(at) or word[at : at + 1]
+                piece = longest[at]
                 continue
             piece = shorter.get(piece)
             while piece is None:
                 # Nothing fits after the pieces so far: mark this position and shorten the piece before.
-                open_ &= ~(1 << at)
+                failed[at] = 1
                 last = parts.pop()
                 at -= len(last)
                 piece = shorter.get(last)
@@ -246,33 +254,53 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _shared_vocabulary(pieces: tuple[tuple[str, float, int], ...], begin: int, end: int) -> PieceVocabulary:
+    """The vocabulary of a worker: jobs with the same model get the same one, with all that it remembers."""
+    return PieceVocabulary(list(pieces), begin, end)
+
+
 class _Remembered(dict):
-    """Results of ``work`` by argument, worked out on first use; starts afresh when full."""
+    """Results of ``work`` by argument, worked out on first use; starts afresh when its bytes are used up."""
 
     def __init__(self, work: Callable):
         super().__init__()
-        self.work = work
+        self.work, self.used = work, 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        result = self[key] = self.work(key)
+        result = self.work(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self.used += ENTRY + sys.getsizeof(key) + sys.getsizeof(result)
+            if self.used > REMEMBERED:
+                self.clear()
+                self.used = 0
+            self[key] = result
         return result
 
 
-def piece_encoder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
-    """A column function: text to its ids, packed as little-endian unsigned 32-bit integers.
+def piece_codec(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
+    """A column function: text to ``ids`` and the ``decoded`` text they give, from one worker a task.
 
-    Begin and end ids are included; null counts as the empty text.
+    ``ids`` are packed as little-endian unsigned 32-bit integers, begin and end
+    ids included; null counts as the empty text.
     """
-    vocabulary = PieceVocabulary.read(model_path)
-    return batch_function(spark, vocabulary, _encode_all, "binary", pa.binary())
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+    return batch_function(spark, PieceVocabulary.read(model_path), _code_all, "ids binary, decoded string", kind)
+
+
+def piece_encoder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
+    """A column function: text to its ids alone, as in :func:`piece_codec`."""
+    return batch_function(spark, PieceVocabulary.read(model_path), _encode_all, "binary", pa.binary())
 
 
 def piece_decoder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
     """A column function: packed ids back to text (null to null)."""
-    vocabulary = PieceVocabulary.read(model_path)
-    return batch_function(spark, vocabulary, _decode_all, "string", pa.string())
+    return batch_function(spark, PieceVocabulary.read(model_path), _decode_all, "string", pa.string())
+
+
+def _code_all(vocabulary: PieceVocabulary, texts: list[str | None]) -> list[tuple[bytes, str]]:
+    coded = map(vocabulary.encode, texts)
+    return [(ids.tobytes(), vocabulary.decode(ids).decode("utf-8", "replace")) for ids in coded]
 
 
 def _encode_all(vocabulary: PieceVocabulary, texts: list[str | None]) -> list[bytes]:

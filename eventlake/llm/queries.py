@@ -13,7 +13,7 @@ from eventlake.llm.decontamination import benchmark_hits
 from eventlake.llm.language_id import fit_language_model, language_predictor
 from eventlake.llm.license_scan import license_scanner
 from eventlake.llm.page_text import extract_pages
-from eventlake.llm.piece_encoding import piece_decoder, piece_encoder
+from eventlake.llm.piece_encoding import piece_codec
 from eventlake.llm.quality import fit_quality_model, quality_scorer
 from eventlake.llm.repeated_spans import cut_texts, text_key
 from eventlake.llm.simhash import near_duplicates
@@ -54,13 +54,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of every document's encoding and of the text decoded from it."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", piece_encoder(spark, path)("text").alias("ids"))
-    return encoded.select(
+    coded = table(spark, tables_dir, "documents").select("doc_id", piece_codec(spark, path)("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(piece_decoder(spark, path)("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

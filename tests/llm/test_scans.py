@@ -1,8 +1,10 @@
 """Benchmark passages, licence names, page texts and token ids, against plain versions or the tokenizer's own library."""
 
+import hashlib
 import html
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from eventlake.llm.decontamination import benchmark_hits
 from eventlake.llm.license_scan import BASE_PHRASES, license_scanner, rules, scan
 from eventlake.llm.page_text import extract_pages, main_texts
 from eventlake.llm.piece_encoding import PieceVocabulary, piece_decoder, piece_encoder
-from eventlake.llm.queries import MODEL_FILE, table
+from eventlake.llm.queries import MODEL_FILE, encoded_documents, table
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -189,3 +191,22 @@ def test_encoded_documents(spark, sf001, tokenizer):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert ids == tokenizer[1].encode(row.text or "", add_bos=True, add_eos=True)
         assert row.decoded == tokenizer[1].decode(ids)
+
+
+def test_encoded_documents_digests(spark, sf001, tokenizer):
+    texts = {row.doc_id: row.text or "" for row in table(spark, sf001, "documents").collect()}
+    found = encoded_documents(spark, sf001, os.path.dirname(MODEL)).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = tokenizer[1].encode(texts[row.doc_id], add_bos=True, add_eos=True)
+        digest = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        decoded = hashlib.sha256(tokenizer[1].decode(ids).encode()).hexdigest()
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (len(ids), digest, decoded)
+
+
+def test_a_long_unbroken_word_takes_linear_time(tokenizer):
+    text = "ab" * 200_000
+    begin = time.perf_counter()
+    ids = tokenizer[0].encode(text)
+    assert time.perf_counter() - begin < 8
+    assert ids.tolist() == tokenizer[1].encode(text, add_bos=True, add_eos=True)
