@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.chunk_dedup import exact_duplicates
 from eventlake.llm.decontamination import benchmark_hits
 from eventlake.llm.language_id import fit_language_model, language_predictor
-from eventlake.llm.piece_encoding import piece_decoder, piece_encoder
+from eventlake.llm.piece_encoding import piece_codec
 from eventlake.llm.queries import MODEL_FILE, table
 from eventlake.llm.simhash import near_duplicates
 from eventlake.session import checkpoint_root
@@ -58,11 +58,11 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, decoded_equal): token ids, and whether they decode to the text they came from."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    rows = docs.select("doc_id", "text", piece_encoder(spark, path)("text").alias("ids"))
+    rows = docs.select("doc_id", "text", piece_codec(spark, path)("text").alias(FOUND))
     # The vocabulary writes spaces as U+2581, so that character itself comes back as a space.
-    same = piece_decoder(spark, path)("ids") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
-    n_tokens = (F.octet_length("ids") / 4).cast("bigint")
-    return rows.select("doc_id", "ids", n_tokens.alias("n_tokens"), same.alias("decoded_equal"))
+    same = F.col(f"{FOUND}.decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
+    ids = F.col(f"{FOUND}.ids")
+    return rows.select("doc_id", ids, (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), same.alias("decoded_equal"))
 
 
 STAGES = [
