@@ -84,6 +84,31 @@ FAMILIES: tuple[tuple[str, str, str], ...] = (
     ("bsd licen[cs]e", "bsd", ""),
 )
 
+#: Short names that people write instead, as words, with their labels.
+SHORT_NAMES: tuple[tuple[str, str], ...] = (
+    ("gplv2", "gpl-2"),
+    ("gplv3", "gpl-3"),
+    ("gnu gpl", "gpl"),
+    ("gnu gpl (?:version |v ?)?2", "gpl-2"),
+    ("gnu gpl (?:version |v ?)?3", "gpl-3"),
+    ("lgplv2", "lgpl-2"),
+    ("lgplv3", "lgpl-3"),
+    ("gnu lgpl", "lgpl"),
+    ("agplv3", "agpl-3"),
+    ("gnu agpl", "agpl"),
+    ("apache 2 0", "apache-2.0"),
+    ("bsd (?:2|two) clause", "bsd-2-clause"),
+    ("bsd (?:3|three) clause", "bsd-3-clause"),
+    ("apache org licenses license 2 0", "apache-2.0"),
+    ("gnu org licenses gpl 3 0", "gpl-3"),
+    ("gnu org licenses gpl 2 0", "gpl-2"),
+    ("opensource org licenses? mit", "mit"),
+    ("opensource org licenses? bsd 3 clause", "bsd-3-clause"),
+    ("opensource org licenses? bsd 2 clause", "bsd-2-clause"),
+)
+#: Identifiers without a version that stand after "SPDX-License-Identifier:".
+PLAIN_IDENTIFIERS = "mit isc zlib x11 unlicense 0bsd bsd-2-clause bsd-3-clause bsd-4-clause ms-pl ms-rl sleepycat openssl beerware"
+
 #: Creative Commons elements and the words that name them.
 CREATIVE_COMMONS = {
     "by": "attribution",
@@ -176,6 +201,8 @@ def rules() -> tuple[Rule, ...]:
             found.append(_rule(f"cc-{label}-{version}", 3, f"cc {short} {digits}"))
     found.append(_rule("cc0", 3, "cc0(?: 1 0)?"))
     found += [_rule(label, 2, words) for words, label in NOTICES]
+    found += [_rule(label, 2, words) for words, label in SHORT_NAMES]
+    found += [_rule(label, 4, f"spdx license identifier {label.replace('-', ' ')}") for label in PLAIN_IDENTIFIERS.split()]
     return tuple(sorted(found, key=lambda rule: -rule.priority))
 
 
@@ -188,9 +215,12 @@ def _gates() -> tuple[frozenset[bytes], tuple[Rule, ...]]:
 def uncontained(found: list[Detection]) -> list[Detection]:
     """Detections that no other one of the same or a higher priority contains; of equal ones, the first rule's."""
     kept: list[Detection] = []
-    for one in sorted(found, key=lambda d: (-d.priority, d.first - d.last)):
-        if not any(other.first <= one.first and one.last <= other.last for other in kept):
+    # How far the detections so far reach, by priority; they all start no later than the next one.
+    reach = dict.fromkeys({one.priority for one in found}, -1)
+    for one in sorted(found, key=lambda d: (d.first, -d.last, -d.priority)):
+        if all(end < one.last for priority, end in reach.items() if priority >= one.priority):
             kept.append(one)
+            reach[one.priority] = one.last
     return sorted(kept)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from eventlake.llm.decontamination import benchmark_hits
-from eventlake.llm.license_scan import BASE_PHRASES, license_scanner, rules, scan
+from eventlake.llm.license_scan import BASE_PHRASES, Detection, license_scanner, rules, scan, uncontained
 from eventlake.llm.page_text import extract_pages, main_texts
 from eventlake.llm.piece_encoding import PieceVocabulary, piece_decoder, piece_encoder
 from eventlake.llm.queries import MODEL_FILE, encoded_documents, table
@@ -83,10 +83,34 @@ def test_license_labels():
         "CeCILL licence": ["cecill"],
         "GNU Lesser General Public License v2.1": ["lgpl-2.1"],
         "FreeBSD license": ["bsd-2-clause"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "BSD 3-Clause License": ["bsd-3-clause"],
+        "GPLv3": ["gpl-3"],
+        "GNU GPL v2": ["gpl-2"],
+        "Apache 2.0": ["apache-2.0"],
+        "https://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0"],
+        "https://opensource.org/licenses/MIT": ["mit"],
     }
     assert {text: scan(text)["labels"] for text in cases} == cases
 
 
+def test_a_long_list_of_notices_takes_linear_time():
+    begin = time.perf_counter()
+    found = scan("MIT License foo " * 60_000)
+    assert time.perf_counter() - begin < 10
+    assert (found["n_base"], len(found["detections"])) == (60_000, 60_000)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.builds(Detection, st.integers(0, 9), st.integers(0, 9), st.sampled_from("ab"), st.integers(1, 3)), max_size=9))
+def test_contained_detections_go(found):
+    found = [one._replace(last=one.first + one.last) for one in found]
+    ranked = sorted(found, key=lambda d: (-d.priority, d.first - d.last))
+    expected = [one for at, one in enumerate(ranked) if not any(o.first <= one.first and one.last <= o.last for o in ranked[:at])]
+    assert [one[:2] + one[3:] for one in uncontained(found)] == [one[:2] + one[3:] for one in sorted(expected)]
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(data=st.data())
 @pytest.mark.parametrize("rule", rules(), ids=lambda rule: rule.label)
