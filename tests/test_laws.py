@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlake.plans import (
     consolidation,
+    consolidation_job,
     file_reports,
     ingest_reports,
     message_reports,
@@ -28,7 +29,7 @@ def test_route_by_type_covers_accepted(spark, sf001):
 
 
 def test_consolidation_keeps_every_row(spark, sf001):
-    report = consolidation.consolidate_staging(spark, sf001)
+    report = consolidation_job.consolidate_staging(spark, sf001)
     staged = spark.read.parquet(f"{sf001}/staged_rows.parquet").groupBy("staging_table").count()
     merged = report.filter("action = 'merged'").join(staged, "staging_table")
     bad = merged.filter(F.col("rows_moved") + F.col("rows_dead_lettered") != F.col("count")).count()
