@@ -1,101 +1,121 @@
-"""Early and on-time panes of drifted messages, as the evolution step consumes them.
+"""Early and on-time panes of drifted messages, fired while the stream runs, as the evolution step consumes them.
 
 The drifted messages of a 10-second window and event type form a group.
-Its ``early`` pane fires one second after its first message was published
-and holds the messages up to then; its ``on_time`` pane fires at the
-window's end and holds only those that came after.  A pane without
+Its ``early`` pane fires one second after the first message that arrives and
+holds the messages published up to then; its ``on_time`` pane fires at the
+window's end and holds only those that no pane held before.  A pane without
 messages is not emitted.
 
-The stream stores each drifted message once, with the batch that brought
-it, and the largest publish time of every batch.  Both outlive a restart:
-a message delivered again counts once, and one whose window had ended
-before its batch is late and dropped.
+Time is publish time: a timer fires once the stream has seen a message
+published at or after it.  That keeps the panes the same however the stream is
+cut into batches.  A message whose window has ended before its batch is late
+and dropped.  Each group keeps its counts and the ids it has met in the
+stream's state, so a message delivered again counts once, and all of that goes
+when the window ends.
 """
 
 from __future__ import annotations
 
-import os
-from datetime import datetime
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlake.operators.conformance import conformance, drop_lookup, unknown_key_paths
-from eventlake.operators.messages import (
-    UNKNOWN_FIELD,
-    decode_payload,
-    distinct_messages,
-    extract_event_type,
-    usable,
-    with_cells,
-)
-from eventlake.sources.paths import path_exists
-from eventlake.sources.tables import overwrite_partitions
-
-DRIFTED = (
-    "message_id string, event_type string, publish_ts timestamp, window_start timestamp, window_end timestamp, "
-    "new_fields array<string>, batch_id bigint"
-)
-MARKS = "publish_ts timestamp, batch_id bigint"
-GROUP = ["window_start", "window_end", "event_type"]
-
-
-def drifted_messages(batch: DataFrame, fields: DataFrame, width: str) -> DataFrame:
-    """The distinct messages of ``batch`` with unknown fields, the paths of those fields, and their window."""
-    frame = with_cells(decode_payload(extract_event_type(distinct_messages(batch), fields)))
-    checked = conformance(usable(frame), fields).where(F.col("status") == UNKNOWN_FIELD)
-    checked = checked.withColumn("new_fields", unknown_key_paths(F.col("top"), F.col("sub")))
+from eventlake.operators.messages import UNKNOWN_FIELD, decode_payload, extract_event_type, usable, with_cells
+
+#: State store that keeps keyed state outside the heap and supports timers.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MILLI, SECOND = 1000, 1_000_000
+GROUP_STATE = "early_until bigint, fired boolean, early bigint, early_fields array<string>, later bigint, later_fields array<string>"
+PANE = "window_end bigint, event_type string, pane string, fired_at bigint, n_messages bigint, new_fields array<string>"
+
+
+class PaneProcessor(StatefulProcessor):
+    """Collects one group, keyed by window end (microseconds) and event type, and fires its panes."""
+
+    def __init__(self, delay: int):
+        self.delay = delay
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.group = handle.getValueState("group", GROUP_STATE)
+        self.met = handle.getMapState("met", "message_id string", "met boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        end, group = key[0], None
+        if end <= timerValues.getCurrentWatermarkInMs() * MILLI:
+            return
+        if self.group.exists():
+            group = self.group.get()
+        for part in rows:
+            if group is None:
+                until = int(min(part["published"].min() + self.delay, end))
+                group = (until, False, 0, [], 0, [])
+                self.handle.registerTimer(-(-until // MILLI))
+                self.handle.registerTimer(-(-end // MILLI))
+            until, fired, early, early_fields, later, later_fields = group
+            part = part.drop_duplicates("message_id")
+            part = part[[not self.met.containsKey((message_id,)) for message_id in part["message_id"]]]
+            for message_id in part["message_id"]:
+                self.met.updateValue((message_id,), (True,))
+            soon = (part["published"] <= until) & (not fired)
+            early_fields = sorted({*early_fields, *(name for names in part["new_fields"][soon] for name in names)})
+            later_fields = sorted({*later_fields, *(name for names in part["new_fields"][~soon] for name in names)})
+            group = (until, fired, early + int(soon.sum()), early_fields, later + int((~soon).sum()), later_fields)
+        self.group.update(group)
+        yield from ()
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.group.exists():
+            return
+        end, event_type = key
+        until, fired, early, early_fields, later, later_fields = self.group.get()
+        panes = [] if fired else [(end, event_type, "early", until, early, list(early_fields))]
+        if expiredTimerInfo.getExpiryTimeInMs() * MILLI >= end:
+            panes += [(end, event_type, "on_time", end, later, list(later_fields))] if later else []
+            self.group.clear()
+            self.met.clear()
+        else:
+            self.group.update((until, True, early, early_fields, later, later_fields))
+        if panes:
+            yield pd.DataFrame(panes, columns=["window_end", "event_type", "pane", "fired_at", "n_messages", "new_fields"])
+
+    def close(self) -> None:
+        pass
+
+
+def drifted_panes(stream: DataFrame, fields: DataFrame, width: str = "10 seconds", delay_seconds: float = 1) -> DataFrame:
+    """The panes of a stream of envelopes, as a stream: ``fired_at`` is the publish time at which each fires.
+
+    ``new_fields`` are the paths of the fields that the stored schemas lack.
+    Sets the session's state store to one that supports timers.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    messages = decode_payload(extract_event_type(stream.withWatermark("publish_ts", "0 seconds"), fields))
+    checked = conformance(usable(with_cells(messages)), fields).where(F.col("status") == UNKNOWN_FIELD)
+    checked = drop_lookup(checked.withColumn("new_fields", unknown_key_paths(F.col("top"), F.col("sub"))))
     span = F.window("publish_ts", width)
-    checked = drop_lookup(checked).withColumn("window_start", span["start"]).withColumn("window_end", span["end"])
-    return checked.select("message_id", "event_type", "publish_ts", "window_start", "window_end", "new_fields")
-
-
-def panes(drifted: DataFrame, delay: str = "1 second") -> DataFrame:
-    """The panes of all groups in ``drifted``; ``fired_at`` is the publish time at which each fires."""
-    firsts = drifted.groupBy(*GROUP).agg(F.min("publish_ts").alias("first"))
-    early_until = F.least(F.col("first") + F.expr(f"INTERVAL {delay}"), F.col("window_end"))
-    rows = drifted.join(firsts, GROUP).withColumn("early_until", early_until)
-    early = F.col("publish_ts") <= F.col("early_until")
-    rows = rows.withColumn("pane", F.when(early, F.lit("early")).otherwise(F.lit("on_time")))
-    rows = rows.withColumn("fired_at", F.when(early, F.col("early_until")).otherwise(F.col("window_end")))
-    return rows.groupBy(*GROUP, "pane", "fired_at").agg(
-        F.count("*").alias("n_messages"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("new_fields")))).alias("new_fields")
+    # Only plain numbers go on: a column with a watermark would drop messages of windows that are still open.
+    rows = checked.withColumn("span", span).select(
+        F.unix_micros("span.end").alias("window_end"),
+        "event_type",
+        "message_id",
+        F.unix_micros("publish_ts").alias("published"),
+        "new_fields",
+    )
+    panes = rows.groupBy("window_end", "event_type").transformWithStateInPandas(
+        PaneProcessor(int(delay_seconds * SECOND)), PANE, "Append", "EventTime"
+    )
+    end = F.timestamp_micros("window_end")
+    return panes.select(
+        (end - F.expr(f"INTERVAL {width}")).alias("window_start"),
+        end.alias("window_end"),
+        "event_type",
+        "pane",
+        F.timestamp_micros("fired_at").alias("fired_at"),
+        "n_messages",
+        "new_fields",
     )
-
-
-def _watermark(spark: SparkSession, marks: str, batch_id: int) -> datetime | None:
-    """The largest publish time of all batches before ``batch_id``."""
-    if not path_exists(spark, marks):
-        return None
-    return spark.read.schema(MARKS).parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("publish_ts")).first()[0]
-
-
-def early_panes(
-    stream: DataFrame, fields: DataFrame, folder: str, width: str = "10 seconds", trigger_seconds: int | None = None
-) -> DataFrame:
-    """Collect drifted messages from ``stream`` under ``folder``; returns the panes of everything collected there."""
-    spark = stream.sparkSession
-    stored, marks = os.path.join(folder, "drifted"), os.path.join(folder, "marks")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("bigint").alias("batch_id")
-        rows, before = drifted_messages(batch, fields, width), _watermark(spark, marks, batch_id)
-        if before is not None:
-            rows = rows.where(F.col("window_end") > F.lit(before))
-            if path_exists(spark, stored):
-                # Only windows that are still open can hold a message delivered again.
-                known = spark.read.schema(DRIFTED).parquet(stored)
-                known = known.where((F.col("batch_id") < batch_id) & (F.col("window_end") > F.lit(before)))
-                rows = rows.join(known.select("message_id"), "message_id", "left_anti")
-        overwrite_partitions(rows.select("*", number), stored, "batch_id")
-        overwrite_partitions(batch.agg(F.max("publish_ts").alias("publish_ts")).select("*", number), marks, "batch_id")
-
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(folder, "checkpoint"))
-    if trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
-    if not path_exists(spark, stored):
-        return panes(spark.createDataFrame([], DRIFTED))
-    return panes(spark.read.schema(DRIFTED).parquet(stored))
