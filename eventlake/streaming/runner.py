@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.session import checkpoint_root
 from eventlake.sources.paths import path_exists
@@ -40,25 +42,30 @@ def run_complete(stream: DataFrame, folder: str, query_name: str | None = None)
     return stream.sparkSession.read.parquet(out)
 
 
-def run_append(stream: DataFrame, folder: str, output_mode: str = "append") -> DataFrame:
-    """Run a stream, appending each micro-batch's rows (tagged with ``batch_id``) to the output table."""
-    from pyspark.sql import functions as F
+def run_append(
+    stream: DataFrame,
+    folder: str,
+    output_mode: str = "append",
+    each: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    trigger_seconds: int | None = None,
+) -> DataFrame:
+    """Run a stream, appending ``each`` micro-batch's rows (tagged with ``batch_id``) to the output table.
 
+    It ends when all available input is read; with ``trigger_seconds`` it polls
+    for more until it is stopped.
+    """
     out = os.path.join(folder, "result")
+    spark: SparkSession = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each batch owns its partition, so a replayed batch overwrites instead of duplicating.
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, "batch_id")
-
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    spark: SparkSession = stream.sparkSession
+        overwrite_partitions(each(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, "batch_id")
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+    writer = writer.option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
     if not path_exists(spark, out):
-        return spark.createDataFrame([], stream.schema.add("batch_id", "bigint"))
+        columns = each(spark.createDataFrame([], stream.schema)).schema
+        return spark.createDataFrame([], columns.add("batch_id", "bigint"))
     return spark.read.parquet(out)

@@ -1,15 +1,11 @@
-"""Streaming sources: the message topic, landing folders and generated load."""
+"""Streaming sources: the message topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.sources.tables import ENVELOPE_SCHEMA
 
-#: Fixed schema of the binary-file source.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def message_stream(spark: SparkSession, topic_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Envelopes appended to a topic folder, read as a stream under the fixed envelope schema."""
@@ -19,31 +15,3 @@ def message_stream(spark: SparkSession, topic_dir: str, glob: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(topic_dir)
-
-
-def landing_file_stream(spark: SparkSession, folder: str, glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of a landing folder, one row per file (``path, modificationTime, length, content``)."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
-
-
-def file_line_counts(files: DataFrame) -> DataFrame:
-    """Per file: path, modification time and number of lines (blank lines included).
-
-    A final newline ends the last line rather than starting an empty one.
-    """
-    content = F.col("content")
-    n_newlines = F.octet_length(content) - F.octet_length(F.regexp_replace(F.decode(content, "ISO-8859-1"), "\n", ""))
-    ends_nl = F.decode(content, "ISO-8859-1").endswith("\n")
-    empty = F.octet_length(content) == 0
-    n_lines = F.when(empty, F.lit(0)).when(ends_nl, n_newlines).otherwise(n_newlines + 1)
-    return files.select(
-        F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_ts"), n_lines.cast("bigint").alias("n_lines")
-    )
