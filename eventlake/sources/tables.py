@@ -45,9 +45,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` in partitions by ``column``, replacing only those partitions it has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` in partitions by ``columns``, replacing only those partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def normalize_field_types(fields: DataFrame) -> DataFrame:

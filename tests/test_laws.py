@@ -41,6 +41,17 @@ def test_consolidation_keeps_every_row(spark, sf001):
     assert joined.filter(F.col("count") != F.col("rows_moved")).count() == 0
 
 
+def test_merged_staging_tables_are_gone(spark, sf001):
+    report = {row.staging_table: row for row in consolidation_job.consolidate_staging(spark, sf001).collect()}
+    left = {row.table_name: row for row in consolidation_job.drop_consolidated(spark, sf001).collect()}
+    catalog = {row.table_name for row in spark.read.parquet(f"{sf001}/table_catalog.parquet").collect()}
+    assert catalog - left.keys() == {name for name, row in report.items() if row.action == "merged"}
+    staged = {row.staging_table: row["count"] for row in spark.read.parquet(f"{sf001}/staged_rows.parquet").groupBy("staging_table").count().collect()}
+    assert all(row.n_waiting == staged.get(name, 0) for name, row in left.items())
+    dead = consolidation_job.consolidation_dead_letters(spark, sf001).count()
+    assert dead == sum(row.rows_dead_lettered for row in report.values()) > 0
+
+
 def test_idle_gate_boundaries(spark, sf001):
     rows = {r.table_name: r for r in consolidation.idle_gate(spark, sf001).collect()}
     for r in rows.values():
