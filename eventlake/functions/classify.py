@@ -20,6 +20,9 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:
 #: Text the original warehouse loader took for a record: two or more ``key=value`` pairs.
 RECORD_TEXT = r"^.*[^=]=(.*[^ ]), .*[^=]=(.*[^ ])$"
 
+#: Offsets beyond the 18 hours that Spark's own parser takes.
+WIDE_OFFSET = r"[+-](18:(0[1-9]|[1-5]\d)|(19|2[0-3]):[0-5]\d)\z"
+
 FLOAT = "FLOAT"
 TIMESTAMP = "TIMESTAMP"
 RECORD = "RECORD"
@@ -38,7 +41,10 @@ def iso_instant(text: Column) -> Column:
     Impossible dates such as '2019-02-30' and year 0000 give null.
     """
     shaped = text.rlike(ISO_TIMESTAMP) & (F.substring(text, 1, 4) != F.lit("0000"))
-    return F.when(shaped, F.try_to_timestamp(text))
+    local = F.unix_micros(F.try_to_timestamp(F.concat(F.left(text, F.length(text) - 6), F.lit("Z"))))
+    offset = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
+    micros = F.when(F.substring(text, -6, 1) == "-", -offset).otherwise(offset) * F.lit(60_000_000)
+    return F.when(shaped, F.when(text.rlike(WIDE_OFFSET), F.timestamp_micros(local - micros)).otherwise(F.try_to_timestamp(text)))
 
 
 def is_iso_timestamp(text: Column) -> Column:

@@ -17,25 +17,19 @@ from eventlake.functions.classify import fits, iso_instant
 from eventlake.functions.pyjson import RAW_PATH_SEPARATOR, raw_scalar_texts
 from eventlake.sources.tables import TYPE_ALIASES
 
-#: The order in which clients write the fields of match events, common fields first.
-CLIENT_ORDER = (
-    "EventName", "EventId", "TitleId", "PlayerId", "Timestamp", "ServerTimestamp", "Platform", "ClientVersion",
-    "MatchId", "Mode", "MapName", "DurationSec", "Score", "Party", "Result",
-    "size", "leader", "placement", "kills", "outcome",
-)
 SPARK_TYPES = {"FLOAT": "double", "TIMESTAMP": "timestamp", "STRING": "string"}
 
 
-def schema_rows(fields: DataFrame, table: str) -> list[tuple[str | None, str, str]]:
+def schema_rows(fields: DataFrame, table: str, order: tuple[str, ...] = ()) -> list[tuple[str | None, str, str]]:
     """The stored ``(parent, field_name, field_type)`` rows of one table, in a fixed order.
 
     A single table's field list is small metadata, so it is brought to the
     driver to shape the projection.  Later versions come after earlier ones;
-    within a version, fields that clients always write in one order come
-    first in that order, then the others by name.
+    within a version, the fields that ``order`` names come first in that order,
+    then the others by name.
     """
     rows = fields.filter(F.col("table_name") == table).select("parent", "field_name", "field_type", "version").collect()
-    known = {name: at for at, name in enumerate(CLIENT_ORDER)}
+    known = {name: at for at, name in enumerate(order)}
     rows.sort(key=lambda r: (r.version, known.get(r.field_name, len(known)), r.field_name, r.parent or ""))
     return [(r.parent, r.field_name, TYPE_ALIASES.get(r.field_type, r.field_type)) for r in rows]
 

@@ -15,7 +15,7 @@ from eventlake.operators.infer import diff_new_records as new_record_diff
 from eventlake.operators.infer import infer_fields
 from eventlake.operators.messages import UNKNOWN_FIELD, explode_present_cells, present, usable
 from eventlake.operators.schema_lookup import attach_lookup
-from eventlake.plans.context import Tables
+from eventlake.plans.context import CLIENT_ORDER, Tables
 from eventlake.plans.evolution import evolve
 from eventlake.sources.tables import normalize_field_types
 
@@ -208,11 +208,10 @@ def invalid_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     type_rows = types.select(
         F.lit("event_type").alias("scope"), F.col("event_type").alias("name"), type_reason.alias("reason"), "message_id"
     )
-    # Fields: keys at the top level or inside record values of valid payloads of such types.
+    # Fields: keys at the top level or inside record values of valid payloads of such types, whatever their values.
     msgs = frame.filter(F.col("event_type").isNotNull() & F.col("is_object"))
     with_schema = attach_lookup(msgs, "event_type", t.fields)
-    cells = F.col("cells")
-    p = present(cells)
+    p = F.col("cells")
     top_lc = F.coalesce(F.col("top_lc"), F.create_map().cast("map<string,array<string>>"))
     sub_lc = F.coalesce(F.col("sub_lc"), F.create_map().cast("map<string,map<string,array<string>>>"))
 
@@ -226,10 +225,10 @@ def invalid_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform(
             F.filter(p, lambda c: c["cls"] == "RECORD"),
             lambda c: F.transform(
-                present(c["subs"]),
+                c["subs"],
                 lambda s: F.struct(
                     s["name"].alias("name"),
-                    reason(s["name"], present(c["subs"]), F.try_element_at(sub_lc, c["name"])).alias("reason"),
+                    reason(s["name"], c["subs"], F.try_element_at(sub_lc, c["name"])).alias("reason"),
                 ),
             ),
         )
@@ -271,7 +270,7 @@ def conform_null_fill(spark: SparkSession, tables_dir: str, table: str = "match_
 
     t = Tables(spark, tables_dir)
     fitting = checked_messages(t).filter((F.col("event_type") == table) & (F.col("status") == "FITS"))
-    return typed_projection(fitting, schema_rows(t.fields, table), ["message_id"])
+    return typed_projection(fitting, schema_rows(t.fields, table, CLIENT_ORDER), ["message_id"])
 
 
 def rekey_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:

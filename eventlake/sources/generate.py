@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.typed import schema_rows
 
@@ -131,8 +132,20 @@ def generate_stream(
     seed: int = 0,
     start: str = "2026-03-15T00:00:00Z",
     drift_rate: float = 0.0,
+    source: str = "rate",
 ) -> DataFrame:
-    """The same messages as an unbounded stream emitting ``qps`` rows per second."""
+    """The same messages as an unbounded stream emitting ``qps`` rows per second.
+
+    With the source ``rate-micro-batch`` each batch holds ``qps`` rows, however long it takes.
+    """
     rows = schema_rows(fields, event_type)
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(qps)).load().select("value")
+    size = "rowsPerSecond" if source == "rate" else "rowsPerBatch"
+    ticks = spark.readStream.format(source).option(size, str(qps)).load().select("value")
     return messages_from_ticks(ticks, rows, event_type, qps, seed, start, drift_rate)
+
+
+def publish_stream(messages: DataFrame, topic: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append generated messages to a topic folder, from which the ingest job reads them like live events."""
+    writer = messages.select("message_id", "publish_ts", "attributes", "payload").writeStream.format("parquet")
+    writer = writer.option("path", topic).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -64,6 +64,9 @@ def test_numeric_text(spark):
 
 def test_iso_instant(spark):
     cases = {
+        "2026-03-04T12:00:00+19:30": dt.datetime(2026, 3, 3, 16, 30),
+        "2026-03-04T12:00:00.5-23:59": dt.datetime(2026, 3, 5, 11, 59, 0, 500000),
+        "2026-03-04T12:00:00+24:00": None,
         "2019-02-11T18:25:50Z": dt.datetime(2019, 2, 11, 18, 25, 50),
         "2019-02-11T18:25:50.123+01:00": dt.datetime(2019, 2, 11, 17, 25, 50, 123000),
         "2019-02-11": dt.datetime(2019, 2, 11),
