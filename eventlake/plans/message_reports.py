@@ -17,6 +17,7 @@ from eventlake.functions.jsontext import json_container_kind, parse_object
 from eventlake.functions.pyjson import lenient_container_kind
 from eventlake.functions.text import trim_ascii_ws, trim_json_ws
 from eventlake.operators.messages import INVALID_JSON, distinct_messages, present, usable, with_delivery_counts
+from eventlake.operators.pseudonyms import player_ids, pseudonymised
 from eventlake.plans.context import Tables
 
 #: Unicode white space at either end of a text.
@@ -40,6 +41,14 @@ def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pseudonymise_messages(spark: SparkSession, tables_dir: str, salt: str = "share-1") -> DataFrame:
+    """All messages with stable pseudonyms for player ids, so that they can be shared without naming players."""
+    messages = distinct_messages(Tables(spark, tables_dir).envelopes)
+    return messages.select(
+        "message_id", "publish_ts", pseudonymised(F.col("payload"), salt).alias("payload"), F.size(player_ids(F.col("payload"))).alias("n_replaced")
+    )
+
+
 def json_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each payload is one JSON object or array (repeated keys allowed)."""
     t = Tables(spark, tables_dir)
