@@ -108,20 +108,24 @@ class _Reader(HTMLParser):
         #: (is content, text, innermost named element) in page order; a space stands for every block border.
         self.found: list[tuple[bool, str, _Named | None]] = []
         self.open: list[_Open] = []
+        #: Where the open elements of each tag stand in ``open``, so that none has to be searched for.
+        self.places: dict[str, list[int]] = {}
 
     @property
     def runs(self) -> list[tuple[bool, str]]:
         """(is content, text) in page order."""
         return [(content, data) for content, data, named in self.found if not (named and named.left_out)]
 
-    def _close(self, tags: set[str], scope: set[str]) -> None:
-        """Close the innermost open element of ``tags``, if none of ``scope`` is open inside it."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].tag in tags:
-                del self.open[at:]
-            elif self.open[at].tag not in scope:
-                continue
-            break
+    def _innermost(self, tags: set[str]) -> int:
+        """Where in ``open`` the innermost element of ``tags`` stands; -1 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
+    def _close(self, tags: set[str], scope: set[str] = frozenset()) -> None:
+        """Close the innermost open element of ``tags`` and all inside it, if none of ``scope`` is open inside it."""
+        at = self._innermost(tags)
+        if at >= 0 and at > self._innermost(scope - tags):
+            while len(self.open) > at:
+                self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag, attrs):
         if tag in ENDS_PARAGRAPH:
@@ -141,6 +145,7 @@ class _Reader(HTMLParser):
             name in ("class", "id", "role") and LEFT_OUT_NAMES.search(value or "") for name, value in attrs
         ):
             named = _Named(named)
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(_Open(tag, content or tag in CONTENT, left_out or tag in LEFT_OUT, named))
 
     def handle_startendtag(self, tag, attrs):
@@ -149,10 +154,7 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag):
         # An end tag closes what was left open inside its element; one without a start is ignored.
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                break
+        self._close({tag})
         if tag not in INLINE:
             self.handle_data(" ")
 

@@ -164,6 +164,14 @@ def test_names_and_open_elements_of_a_page():
     assert {page: main_texts([page])[0] for page in cases} == cases
 
 
+def test_elements_left_open_take_linear_time():
+    """Made-up pages of many open elements, and end tags or siblings that look for others among them."""
+    begin = time.perf_counter()
+    for page in ("<b>" * 50000 + "x" + "</i>" * 50000, "<ul><li>" + "<b>" * 50000 + "x" + "<dd>" * 50000, "<p><table>" + "<b><div>" * 50000 + "x"):
+        assert main_texts([page]) == ["x"]
+    assert time.perf_counter() - begin < 20
+
+
 def test_repeats_of_a_host_are_found_across_blocks(spark):
     """Made-up pages: each notice stands on two or three of a host's pages, wherever these are sorted."""
     pages = []
