@@ -112,7 +112,7 @@ def typed_projection(frame: DataFrame, table_rows: list[tuple[str | None, str, s
     def holds_raw_sub(parent: str, name: str) -> Column:
         def in_parent(c: Column) -> Column:
             return (c["name"] == parent) & F.exists(
-                c["subs"], lambda s: (s["name"] == name) & s["kind"].isin("number", "boolean", "array")
+                c["subs"], lambda s: (s["name"] == name) & s["kind"].isin("number", "boolean", "array", "object")
             )
 
         return F.coalesce(F.exists("cells", in_parent), F.lit(False))

@@ -76,22 +76,17 @@ def parse_failure_counts(stream: DataFrame, fields: DataFrame, width: str = "10
     return out.select(F.col("w.start").alias("window_start"), "error_code", "n_messages", F.size("_types").cast("bigint").alias("n_types"))
 
 
-def drifted(stream: DataFrame, fields: DataFrame) -> DataFrame:
-    """Streaming messages that drift from their stored schema (status UNKNOWN_FIELD)."""
-    checked = drop_lookup(conformance(usable(stream_frame(stream, fields)), fields))
-    return checked.filter(F.col("status") == UNKNOWN_FIELD)
-
-
 def drifted_window_counts(stream: DataFrame, fields: DataFrame, width: str = "10 seconds") -> DataFrame:
-    """Drifted messages per event-time window and type, with zero allowed lateness.
+    """Drifted messages per publish-time window and type, with zero allowed lateness.
 
-    The watermark trails the largest publish time seen by nothing, so a row
-    whose window has already closed is dropped, and window state is evicted
-    as soon as the watermark passes its end (append mode).
+    The watermark is the largest publish time seen, so a row whose window has
+    ended by then is dropped, and each count comes out once, when its window
+    has ended (append mode).  A redelivery repeats its publish time, so it is
+    looked for in its own window only, and ids leave the state with their window.
     """
-    watermarked = stream.withWatermark("publish_ts", "0 seconds")
-    rows = drifted(watermarked, fields)
-    out = rows.groupBy(F.window("publish_ts", width).alias("w"), "event_type").agg(F.count(F.lit(1)).alias("n_messages"))
+    timed = stream.withWatermark("publish_ts", "0 seconds").withColumn("w", F.window("publish_ts", width))
+    first = timed.dropDuplicates(["message_id", "w"])
+    frame = with_cells(decode_payload(extract_event_type(first, fields)))
+    rows = drop_lookup(conformance(usable(frame), fields)).where(F.col("status") == UNKNOWN_FIELD)
+    out = rows.groupBy("w", "event_type").agg(F.count(F.lit(1)).alias("n_messages"))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "n_messages")
-
-
