@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,6 @@ from eventlake.llm.training import fitted, labelled_texts
 #: A dictionary helps most at the start of what is compressed, so whole texts are compressed in blocks.
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES, LEVEL = 65536, 3
-#: Text of each class that a dictionary is built from, at most.
-CLASS_BYTES = 16 << 20
 
 
 def blocks(text: str | None) -> list[bytes]:
@@ -59,13 +58,13 @@ class QualityModel:
         return (1 / (1 + np.exp(-np.clip(height, -50, 50)))).tolist()
 
 
-def _dictionaries(rows: Iterator[dict]) -> bytes:
+def _dictionaries(rows: Iterator[dict], class_bytes: int) -> bytes:
     samples: tuple[list[bytes], list[bytes]] = ([], [])
     sizes = [0, 0]
     for row in rows:
         label = int(row["label"] == 1)
         for block in blocks(row["text"]):
-            if sizes[label] < CLASS_BYTES:
+            if sizes[label] < class_bytes:
                 samples[label].append(block)
                 sizes[label] += len(block)
     return pickle.dumps(tuple(_dictionary(blocks) for blocks in samples))
@@ -95,17 +94,18 @@ def logistic_curve(values: np.ndarray, labels: np.ndarray, ridge: float = 1e-3)
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-    max_examples: int = 16000,
+    max_examples: int = 16000, class_bytes: int = 16 << 20,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` labelled documents (label 1: good).
 
     Half of them make the dictionaries, the other half the curve; without
-    any, every score is a half.
+    any, every score is a half.  A dictionary is built from ``class_bytes`` of
+    its class's texts at most, which bounds the memory of the task that does it.
     """
     sample = labelled_texts(docs, labels, doc_id, text, label, max_examples).persist()
     try:
         for_curve = F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2)) == 0
-        model = QualityModel(pickle.loads(fitted(sample.where(~for_curve), _dictionaries)))
+        model = QualityModel(pickle.loads(fitted(sample.where(~for_curve), partial(_dictionaries, class_bytes=class_bytes))))
         difference = batch_function(docs.sparkSession, model, QualityModel.differences, "double", pa.float64())
         pairs = sample.where(for_curve).select(difference("text"), "label").toPandas().to_numpy(float)
         return QualityModel(model.dictionaries, *logistic_curve(pairs[:, 0], (pairs[:, 1] == 1).astype(float)))
