@@ -9,6 +9,7 @@ from eventlake.operators.infer import infer_fields
 from eventlake.operators.messages import message_frame
 from eventlake.operators.schema_lookup import build_lookup
 from eventlake.plans import staged_ingest
+from eventlake.plans.ingest import ingest_outcome
 from eventlake.sources.tables import ENVELOPE_SCHEMA, SCHEMAS
 
 START = dt.datetime(2026, 5, 4, 12)
@@ -56,3 +57,11 @@ def test_a_shape_is_tested_once_however_many_hours_it_occurs_in(spark, scratch,
     job = staged_ingest.StagedIngestJob(spark, scratch, _fields(spark, (None, "LapMs", "FLOAT")))
     found = job.run(_envelopes(spark, [{"LapMs": 1}] * 5)).collect()
     assert tested == [1] and {row.destination for row in found} == {"lap"}
+
+
+def test_ingest_keeps_values_only_of_messages_that_do_not_fit_yet(spark):
+    envelopes = _envelopes(spark, [{"Level": 3}, {"Level": 4, "Zone": "north"}])
+    result = ingest_outcome(envelopes, _fields(spark, (None, "Level", "FLOAT")))
+    assert [row.message_id for row in result.checked.where("cells is not null").select("message_id").collect()] == ["1"]
+    outcome = result.outcome.select("message_id", "destination", F.transform("cells", lambda cell: cell["name"]).alias("names"))
+    assert {row.message_id: (row.destination, row.names) for row in outcome.collect()} == {"0": ("lap", ["Level"]), "1": ("lap", ["Level", "Zone"])}
