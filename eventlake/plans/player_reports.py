@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import trim_ascii_ws
+from eventlake.operators.messages import fence
 from eventlake.operators.sessions import cut_sessions, latest_before
 from eventlake.plans.context import Tables
 from eventlake.plans.ingest import ingest_outcome
@@ -24,15 +25,16 @@ PURCHASE_STEPS = ("player_login", "store_view", "item_purchase")
 
 def text_field(name: str) -> Column:
     """A top-level field's text; null where it is absent or no JSON string."""
-    return F.get(F.filter("cells", lambda cell: (cell["name"] == name) & (cell["kind"] == "string")), 0)["text"]
+    value = F.try_variant_get("document", f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("document", f"$.{name}", "string"))
 
 
 def player_messages(spark: SparkSession, tables_dir: str, *fields: Column) -> DataFrame:
     """``message_id, publish_ts, event_type, player_id`` and ``fields`` of accepted messages with a player."""
     t = Tables(spark, tables_dir)
     accepted = ingest_outcome(t.envelopes, t.fields).outcome.where(F.col("error_code").isNull())
-    named = accepted.where(text_field("PlayerId") != "")
-    return named.select("message_id", "publish_ts", "event_type", text_field("PlayerId").alias("player_id"), *fields)
+    read = accepted.select("message_id", "publish_ts", "event_type", text_field("PlayerId").alias("player_id"), *fields)
+    return fence(read, "players").where(F.col("player_id") != "")
 
 
 def first_sent(messages: DataFrame) -> DataFrame:
