@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlake.operators.conformance import conformance, drop_lookup, unknown_key_paths
-from eventlake.operators.messages import UNKNOWN_FIELD, decode_payload, extract_event_type, usable, with_cells
+from eventlake.operators.messages import UNKNOWN_FIELD, decode_payload, extract_event_type, usable
+from eventlake.operators.shapes import with_shape
 
 #: State store that keeps keyed state outside the heap and supports timers.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,7 +96,7 @@ def drifted_panes(stream: DataFrame, fields: DataFrame, width: str = "10 seconds
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     messages = decode_payload(extract_event_type(stream.withWatermark("publish_ts", "0 seconds"), fields))
-    checked = conformance(usable(with_cells(messages)), fields).where(F.col("status") == UNKNOWN_FIELD)
+    checked = conformance(with_shape(usable(messages)), fields).where(F.col("status") == UNKNOWN_FIELD)
     checked = drop_lookup(checked.withColumn("new_fields", unknown_key_paths(F.col("top"), F.col("sub"))))
     span = F.window("publish_ts", width)
     # Only plain numbers go on: a column with a watermark would drop messages of windows that are still open.
