@@ -46,20 +46,22 @@ class PaneProcessor(StatefulProcessor):
         self.met = handle.getMapState("met", "message_id string", "met boolean")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        end, group = key[0], None
+        end = key[0]
         if end <= timerValues.getCurrentWatermarkInMs() * MILLI:
             return
-        if self.group.exists():
-            group = self.group.get()
+        # Every question to the state takes longer than the rest, so a new group asks for no ids.
+        group = self.group.get()
         for part in rows:
-            if group is None:
+            is_new = group is None
+            if is_new:
                 until = int(min(part["published"].min() + self.delay, end))
                 group = (until, False, 0, [], 0, [])
                 self.handle.registerTimer(-(-until // MILLI))
                 self.handle.registerTimer(-(-end // MILLI))
             until, fired, early, early_fields, later, later_fields = group
             part = part.drop_duplicates("message_id")
-            part = part[[not self.met.containsKey((message_id,)) for message_id in part["message_id"]]]
+            if not is_new:
+                part = part[[not self.met.containsKey((message_id,)) for message_id in part["message_id"]]]
             for message_id in part["message_id"]:
                 self.met.updateValue((message_id,), (True,))
             soon = (part["published"] <= until) & (not fired)
@@ -70,10 +72,11 @@ class PaneProcessor(StatefulProcessor):
         yield from ()
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.group.exists():
+        group = self.group.get()
+        if group is None:
             return
         end, event_type = key
-        until, fired, early, early_fields, later, later_fields = self.group.get()
+        until, fired, early, early_fields, later, later_fields = group
         panes = [] if fired else [(end, event_type, "early", until, early, list(early_fields))]
         if expiredTimerInfo.getExpiryTimeInMs() * MILLI >= end:
             panes += [(end, event_type, "on_time", end, later, list(later_fields))] if later else []
